@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climawatch.functions import encode
 from climawatch.operators import decode, rules as rule_ops, windows
+from climawatch.operators.joins import bounded_broadcast
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import tables
 
@@ -123,3 +124,179 @@ def alert_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alerts_with_sensor_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts encoded with the sensor id inside the JSON payload."""
     return encode_alerts(sensor_alerts(spark, tables_dir), include_sensor=True)
+
+
+# DuckDB SQL for ``alert_episodes``.
+ALERT_EPISODES_SQL = f"""
+SELECT sensor_id, code, min(window_start) AS episode_start,
+       max(window_start) + INTERVAL 60 SECOND AS episode_end, count(*) AS n_windows
+FROM (SELECT *, epoch(window_start) // 30
+                - row_number() OVER (PARTITION BY sensor_id, code ORDER BY window_start) AS grp
+      FROM (SELECT DISTINCT sensor_id, code, window_start FROM ({SENSOR_ALERTS_SQL})))
+GROUP BY sensor_id, code, grp
+"""
+
+# DuckDB SQL for ``sensor_alert_summary``.
+SENSOR_ALERT_SUMMARY_SQL = f"""
+WITH av AS (SELECT sensor_id, count(*) AS n_windows FROM ({WINDOW_AVERAGES_SQL}) GROUP BY sensor_id),
+al AS (SELECT sensor_id, count(DISTINCT window_start) AS n_alert_windows, count(*) AS n_alerts,
+              count(DISTINCT code) AS n_codes FROM ({SENSOR_ALERTS_SQL}) GROUP BY sensor_id)
+SELECT av.sensor_id, n_windows, coalesce(n_alert_windows, 0) AS n_alert_windows,
+       coalesce(n_alerts, 0) AS n_alerts, coalesce(n_codes, 0) AS n_codes
+FROM av LEFT JOIN al ON av.sensor_id IS NOT DISTINCT FROM al.sensor_id
+"""
+
+# DuckDB SQL for ``rule_hit_counts``.
+RULE_HIT_COUNTS_SQL = f"""
+SELECT r.id, r.code, count(h.id) AS n_hits,
+       count(DISTINCT h.sensor_id) + max(CASE WHEN h.id IS NOT NULL AND h.sensor_id IS NULL THEN 1 ELSE 0 END) AS n_sensors,
+       count(h.id) / (SELECT count(*) FROM ({WINDOW_AVERAGES_SQL})) AS hit_share
+FROM alert_rules r LEFT JOIN ({RULE_HITS_SQL}) h ON r.id = h.id
+GROUP BY r.id, r.code
+"""
+
+# DuckDB SQL for ``latest_sensor_state``.
+LATEST_SENSOR_STATE_SQL = f"""
+WITH latest AS (SELECT * FROM ({WINDOW_AVERAGES_SQL})
+                QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY window_start DESC) = 1)
+SELECT l.sensor_id, l.window_start, l.window_end, l.t_avg, l.h_avg,
+       coalesce((SELECT list_sort(list(DISTINCT a.code)) FROM ({SENSOR_ALERTS_SQL}) a
+                 WHERE a.sensor_id IS NOT DISTINCT FROM l.sensor_id AND a.window_start = l.window_start),
+                []::INTEGER[]) AS codes
+FROM latest l
+"""
+
+# DuckDB SQL for ``top_alert_windows``.
+TOP_ALERT_WINDOWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_sensors DESC, n_alerts DESC, window_start) AS INTEGER) AS rank,
+       window_start, n_sensors, n_alerts
+FROM (SELECT window_start,
+             count(DISTINCT sensor_id) + max(CASE WHEN sensor_id IS NULL THEN 1 ELSE 0 END) AS n_sensors,
+             count(*) AS n_alerts
+      FROM ({SENSOR_ALERTS_SQL}) GROUP BY window_start)
+QUALIFY rank <= 10
+"""
+
+# DuckDB SQL for ``alert_table_upsert``.
+ALERT_TABLE_SQL = f"""
+SELECT window_start, sensor_id, code, any_value(window_end) AS window_end, any_value(t_avg) AS t_avg,
+       any_value(h_avg) AS h_avg, min(message) AS message, count(*) AS n_rules
+FROM ({SENSOR_ALERTS_SQL}) GROUP BY window_start, sensor_id, code
+"""
+
+
+def _distinct_with_null(col: str):
+    """Distinct values of ``col`` with null counted as one value of its own."""
+    return F.count_distinct(col) + F.max(F.when(F.col(col).isNull(), 1).otherwise(0))
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive alerting windows of one sensor and code merged into episodes.
+
+    The input is already reduced to distinct (sensor, code, window) triples,
+    at most one per 30 s of history for each pair, so the ordered window over
+    a pair is bounded by the time span and not by the volume of readings.
+    """
+    alerts = sensor_alerts(spark, tables_dir).select("sensor_id", "code", "window_start").distinct()
+    order = Window.partitionBy("sensor_id", "code").orderBy("window_start")
+    slot = F.floor(F.unix_seconds("window_start") / 30)
+    grouped = alerts.select("*", (slot - F.row_number().over(order)).alias("_grp"))
+    episodes = grouped.groupBy("sensor_id", "code", "_grp").agg(
+        F.min("window_start").alias("episode_start"),
+        F.max("window_start").alias("_last_start"),
+        F.count(F.lit(1)).alias("n_windows"),
+    )
+    return episodes.select(
+        "sensor_id", "code", "episode_start",
+        (F.col("_last_start") + F.expr("INTERVAL 60 SECONDS")).alias("episode_end"),
+        "n_windows",
+    )
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    r = right
+    for k in keys:
+        r = r.withColumnRenamed(k, f"_r_{k}")
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def sensor_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: windows evaluated, windows that alerted, alerts and distinct codes."""
+    averages = window_averages(spark, tables_dir)
+    alerts = alerts_from_averages(averages, tables.alert_rules(spark, tables_dir))
+    per_sensor = averages.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_windows"))
+    alerted = alerts.groupBy("sensor_id").agg(
+        F.count_distinct("window_start").alias("n_alert_windows"),
+        F.count(F.lit(1)).alias("n_alerts"),
+        F.count_distinct("code").alias("n_codes"),
+    )
+    joined = _null_safe_join(per_sensor, alerted, ["sensor_id"], "left")
+    return joined.select(
+        "sensor_id", "n_windows",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_alert_windows", "n_alerts", "n_codes")],
+    )
+
+
+def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule: how many averages it matches, on how many sensors, and the share of all averages."""
+    rules = tables.alert_rules(spark, tables_dir)
+    averages = window_averages(spark, tables_dir)
+    hits = rule_ops.match_rules(averages, rules).groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_hits"), _distinct_with_null("sensor_id").alias("n_sensors")
+    )
+    total = F.broadcast(averages.agg(F.count(F.lit(1)).alias("_total")))
+    joined = rules.select("id", "code").join(bounded_broadcast(hits), "id", "left").crossJoin(total)
+    return joined.select(
+        "id", "code",
+        F.coalesce("n_hits", F.lit(0)).cast("bigint").alias("n_hits"),
+        F.coalesce("n_sensors", F.lit(0)).cast("bigint").alias("n_sensors"),
+        (F.coalesce("n_hits", F.lit(0)) / F.col("_total")).alias("hit_share"),
+    )
+
+
+def latest_sensor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's latest window average and the sorted codes that window triggers."""
+    averages = window_averages(spark, tables_dir)
+    latest = averages.groupBy("sensor_id").agg(
+        F.max_by(F.struct("window_start", "window_end", "t_avg", "h_avg"), "window_start").alias("_w")
+    ).select("sensor_id", "_w.*")
+    matched = rule_ops.match_rules(latest, tables.alert_rules(spark, tables_dir))
+    codes = matched.groupBy("sensor_id").agg(F.array_sort(F.collect_set("code")).alias("codes"))
+    joined = _null_safe_join(latest, codes, ["sensor_id"], "left")
+    return joined.select(
+        "sensor_id", "window_start", "window_end", "t_avg", "h_avg",
+        F.coalesce("codes", F.array().cast("array<int>")).alias("codes"),
+    )
+
+
+def top_alert_windows(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k sliding windows in which the most sensors alerted."""
+    per_window = sensor_alerts(spark, tables_dir).groupBy("window_start").agg(
+        _distinct_with_null("sensor_id").cast("bigint").alias("n_sensors"),
+        F.count(F.lit(1)).alias("n_alerts"),
+    )
+    order = [F.desc("n_sensors"), F.desc("n_alerts"), F.asc("window_start")]
+    top = per_window.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "window_start", "n_sensors", "n_alerts",
+    )
+
+
+def collapse_alert_keys(alerts: DataFrame) -> DataFrame:
+    """One alert per (window_start, sensor_id, code): least message, count of rules.
+
+    Rules sharing a code give one row; ``min`` keeps the least message by code
+    point and skips nulls, so a null message only survives when all are null.
+    """
+    return alerts.groupBy("window_start", "sensor_id", "code").agg(
+        F.first("window_end").alias("window_end"),
+        F.first("t_avg").alias("t_avg"),
+        F.first("h_avg").alias("h_avg"),
+        F.min("message").alias("message"),
+        F.count(F.lit(1)).alias("n_rules"),
+    )

@@ -12,7 +12,7 @@ from climawatch.sources import tables
 
 # DuckDB SQL that decodes alert records: the rules of ``decode_alerts``.
 DECODED_ALERTS_SQL = """
-SELECT topic, "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp", decode(key) AS key, value,
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", decode(key) AS key, value,
        try_strptime(replace(json_extract_string(decode(value), '$.window.start'), 'Z', ''), '%Y-%m-%dT%H:%M:%S.%g') AS window_start,
        try_strptime(replace(json_extract_string(decode(value), '$.window.end'), 'Z', ''), '%Y-%m-%dT%H:%M:%S.%g') AS window_end,
        TRY_CAST(json_extract_string(decode(value), '$.sensor_id') AS INTEGER) AS sensor_id,
@@ -34,7 +34,7 @@ FROM ({DECODED_ALERTS_SQL})
 DEDUPE_ALERT_REPLAYS_SQL = """
 SELECT decode(value) AS value,
        decode(arg_min(key, ("timestamp", "partition", "offset"))) AS first_key,
-       min("timestamp")::TIMESTAMP AS first_published, count(*) AS n_records
+       timezone('UTC', min("timestamp")) AS first_published, count(*) AS n_records
 FROM alert_records GROUP BY value
 """
 

@@ -23,7 +23,7 @@ GROUP BY topic, "partition"
 
 # DuckDB SQL for ``ingest_rate``.
 INGEST_RATE_SQL = """
-SELECT topic, "partition", date_trunc('minute', "timestamp"::TIMESTAMP) AS minute,
+SELECT topic, "partition", date_trunc('minute', timezone('UTC', "timestamp")) AS minute,
        count(*) AS n_records, sum(coalesce(octet_length(value), 0)) AS n_bytes
 FROM reading_records GROUP BY ALL
 """

@@ -34,13 +34,13 @@ FROM ({DECODED_READINGS_SQL})
 
 # DuckDB SQL for ``alert_readback``: the alerts topic as it is.
 ALERT_READBACK_SQL = """
-SELECT key, value, topic, "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp", timestampType FROM alert_records
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType FROM alert_records
 """
 
 # DuckDB SQL for ``land_reading_records``: one row per (topic, partition, offset).
 LANDED_RECORDS_SQL = """
 SELECT DISTINCT ON (topic, "partition", "offset")
-       key, value, topic, "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp", timestampType
+       key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
 FROM reading_records
 """
 
@@ -229,3 +229,34 @@ def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = spark.read.parquet(f"{base}/out")
     decoded = decode_readings(out, keep=["key", "topic", "partition", "offset"])
     return decoded.select("key", "topic", "partition", "offset", "event_time", "sensor_id", "temperature", "humidity")
+
+
+class ResumableAlertStream:
+    """An alert stream over a folder of record files that can be stopped and resumed.
+
+    Each ``drain`` processes the files that arrived since the last one and
+    stops; offsets (processed files), the watermark and the window state stay
+    in the checkpoint, so no record is read twice and no window is emitted
+    twice, and windows still open at a stop keep their earlier readings.
+    """
+
+    def __init__(self, spark: SparkSession, source_folder: str, rules: DataFrame,
+                 watermark: str = settings.WATERMARK_DELAY):
+        self.spark = spark
+        self.source_folder = source_folder
+        self.rules = rules
+        self.watermark = watermark
+        base = new_location(spark, "resumable-alerts")
+        self.out = f"{base}/out"
+        self.checkpoint = f"{base}/checkpoint"
+        runner.use_rocksdb_state(spark)
+
+    def _stream(self) -> DataFrame:
+        records = streams.file_records(self.spark, self.source_folder)
+        return pipelines.alerts(records, self.rules, self.watermark)
+
+    def drain(self) -> None:
+        runner.drain(runner.start_to_files(self._stream(), self.out, self.checkpoint))
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self._stream().schema).parquet(self.out)

@@ -77,9 +77,9 @@ def _range_nodes(rules: DataFrame, low: str, high: str, levels: int) -> DataFram
     live = rules.where(F.col(low) < F.col(high))
     a = F.floor(low).cast("bigint")
     b = F.floor(high).cast("bigint")
-    lv = live.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("_lvl"))
-    first = -F.shiftright(-a, F.col("_lvl"))
-    last = F.shiftright(b + 1, F.col("_lvl")) - 1
+    lv = live.select("*", a.alias("_a"), b.alias("_b"), F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("_lvl"))
+    first = -F.expr("shiftright(-_a, _lvl)")
+    last = F.expr("shiftright(_b + 1, _lvl)") - 1
     lv = lv.select("*", first.alias("_first"), last.alias("_last")).where(F.col("_first") <= F.col("_last"))
     lo_node = F.when((F.col("_first") % 2 != 0) | (F.col("_first") == F.col("_last")), F.col("_first"))
     hi_node = F.when(
@@ -87,7 +87,7 @@ def _range_nodes(rules: DataFrame, low: str, high: str, levels: int) -> DataFram
         F.col("_last"),
     )
     nodes = lv.select("*", F.explode(F.array_compact(F.array(lo_node, hi_node))).alias("_node"))
-    return nodes.drop("_first", "_last")
+    return nodes.drop("_first", "_last", "_a", "_b")
 
 
 def _value_nodes(averages: DataFrame, value: str, levels: int) -> DataFrame:
@@ -95,7 +95,7 @@ def _value_nodes(averages: DataFrame, value: str, levels: int) -> DataFrame:
     with_lvl = averages.where(x.isNotNull()).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("_lvl")
     )
-    return with_lvl.select("*", F.shiftright(F.floor(value).cast("bigint"), F.col("_lvl")).alias("_node"))
+    return with_lvl.select("*", F.expr(f"shiftright(CAST(floor({value}) AS BIGINT), _lvl)").alias("_node"))
 
 
 def _range_join(averages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -121,7 +121,10 @@ def _range_join(averages: DataFrame, rules: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def match_rules(averages: DataFrame, rules: DataFrame, with_hits: bool = False) -> DataFrame:
+def match_rules(
+    averages: DataFrame, rules: DataFrame, with_hits: bool = False,
+    max_broadcast: int = settings.MAX_BROADCAST_RULES,
+) -> DataFrame:
     """One row per (average, matching rule): the averages' columns then the rule's.
 
     Small rule tables (the usual case) are broadcast and joined with the range
@@ -129,7 +132,7 @@ def match_rules(averages: DataFrame, rules: DataFrame, with_hits: bool = False)
     Larger tables use an exact dyadic range join. ``with_hits`` adds the
     ``temperature_hit`` and ``humidity_hit`` flags, false when an operand is null.
     """
-    small = broadcast_rules(rules)
+    small = broadcast_rules(rules, max_broadcast)
     if small is not None:
         matched = averages.join(small, rule_matches(), "inner")
     else:

@@ -9,17 +9,32 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than cores over all cores.
+
+    A large table already arrives in thousands of splits and is returned as
+    it is. A small file written as one row group is read by a single task,
+    which would then also do all the JSON decoding before the first shuffle;
+    a round-robin exchange of the raw rows lets every core decode.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table; Spark prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def reading_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "reading_records")
+    """The readings topic as landed; the largest table and the one every job decodes."""
+    return spread_small_scan(read_table(spark, tables_dir, "reading_records"))
 
 
 def alert_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "alert_records")
+    return spread_small_scan(read_table(spark, tables_dir, "alert_records"))
 
 
 def alert_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,21 +25,31 @@ def is_json_object(text: Column) -> Column:
     non-standard tokens such as a bare NaN, JSON null, arrays and scalars.
     The closing-brace test rejects text trailing after the object.
     """
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull() & F.regexp_like(text, F.lit(r"\}\s*$")),
-        F.lit(False),
-    )
+    return F.json_object_keys(text).isNotNull() & ends_as_object(text)
 
 
-def reading_payload(text: Column) -> Column:
-    """The four reading fields as a struct, null unless ``text`` is one JSON object.
+# Reader options that accept standard JSON only: a bare NaN or Infinity token
+# or single-quoted names make the whole payload malformed.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def ends_as_object(text: Column) -> Column:
+    """True when the text ends with the closing brace of an object (trailing blanks allowed)."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"\}\s*$")), F.lit(False))
 
-    Spark's JSON reader keeps the neighbours of a mistyped field: an integer
-    field holding 28.5, "28", 2e1 or a value beyond 32 bits reads as null while
-    the other fields survive. The epoch is kept as text for ``epoch_seconds``.
+
+def reading_payload(text: Column) -> Column:
+    """The four reading fields as a struct; all null unless ``text`` is one JSON object.
+
+    One strict JSON parse per payload: malformed or cut-short text, JSON null,
+    arrays and scalars give all-null fields, and the closing-brace test rejects
+    text trailing after the object. Spark's reader keeps the neighbours of a
+    mistyped field: an integer field holding 28.5, "28", 2e1 or a value beyond
+    32 bits reads as null while the other fields survive. The epoch is kept as
+    text for ``epoch_seconds``.
     """
-    parsed = F.from_json(text, settings.READING_PAYLOAD_DDL)
-    return F.when(is_json_object(text), parsed)
+    parsed = F.from_json(text, settings.READING_PAYLOAD_DDL, STRICT_JSON)
+    return F.when(ends_as_object(text), parsed)
 
 
 def epoch_seconds(epoch_text: Column) -> Column:

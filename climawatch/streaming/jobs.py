@@ -19,6 +19,7 @@ from climawatch.operators import dedupe
 from climawatch.operators.rules import match_rules
 from climawatch.operators.decode import decode_readings
 from climawatch.plans.alerting import collapse_alert_keys
+from climawatch.plans import sequences as seq_plans
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import streams, tables as landed
 from climawatch.streaming import pipelines, runner, tables
@@ -32,6 +33,12 @@ SELECT decode(key) AS key, topic, "partition", "offset", timestampType, event_ti
 FROM ({DECODED_READINGS_SQL})
 """
 
+# DuckDB SQL for ``sensor_sessions_stream``: sessions closed by the final watermark.
+CLOSED_SESSIONS_SQL = f"""
+SELECT * FROM ({seq_plans.SENSOR_SESSIONS_SQL})
+WHERE session_end <= (SELECT max(event_time) FROM ({DECODED_READINGS_SQL})) - INTERVAL 10 SECOND
+"""
+
 # DuckDB SQL for ``alert_readback``: the alerts topic as it is.
 ALERT_READBACK_SQL = """
 SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType FROM alert_records
@@ -260,3 +267,13 @@ class ResumableAlertStream:
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self._stream().schema).parquet(self.out)
+
+
+def sensor_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity sessions per sensor from the readings stream, each appended once it closes.
+
+    A session is appended when the watermark (greatest event time minus 10 s)
+    passes its end (last reading plus the 120 s gap); open sessions wait.
+    """
+    readings = decode_readings(_readings_stream(spark, tables_dir), keep=[])
+    return _drain_to_files(spark, "sensor_sessions_stream", seq_plans.sessions_stream(readings))

@@ -44,16 +44,48 @@ def with_arrival_watermark(
     return joined.withColumn("watermark", prior - _delay(delay_seconds)).drop("_block", "_in_block", "_before")
 
 
-def minute_batches(readings: DataFrame, delay_seconds: int = settings.WATERMARK_SECONDS) -> DataFrame:
+def minute_groups(readings: DataFrame) -> DataFrame:
+    """Readings reduced to one row per (broker minute, sensor, window) in a single pass.
+
+    Each record adds a marker row (null window) that carries the record count
+    and greatest event time of its minute, plus one row per window it falls in
+    with the metric sums and counts. A group of contributions shares its
+    minute and window, so it is judged late or not as a whole; everything
+    after this aggregation works on rows bounded by minutes x sensors x windows.
+    """
+    secs = F.unix_seconds("event_time")
+    first = secs - F.pmod(secs, F.lit(settings.SLIDE_SECONDS))
+    starts = F.when(
+        F.col("event_time").isNotNull(),
+        F.array(F.timestamp_seconds(first - settings.SLIDE_SECONDS), F.timestamp_seconds(first)),
+    ).otherwise(F.array().cast("array<timestamp>"))
+    slots = F.concat(F.array(F.lit(None).cast("timestamp")), starts)
+    exploded = readings.select(
+        F.date_trunc("minute", "timestamp").alias("minute"),
+        "sensor_id", "event_time", "temperature", "humidity",
+        F.explode(slots).alias("window_start"),
+    )
+    return exploded.groupBy("minute", "sensor_id", "window_start").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("event_time").alias("max_event_time"),
+        F.sum("temperature").alias("t_sum"),
+        F.count("temperature").alias("t_n"),
+        F.sum("humidity").alias("h_sum"),
+        F.count("humidity").alias("h_n"),
+    )
+
+
+def minute_batches(groups: DataFrame, delay_seconds: int = settings.WATERMARK_SECONDS) -> DataFrame:
     """One row per broker minute with records, as one micro-batch per minute.
 
     Columns: minute, n_records, max_event_time (greatest event time in this
     and all earlier minutes), watermark (that minus the delay) and
     prev_watermark (the watermark after the previous minute, which is what
-    this minute's input is judged against).
+    this minute's input is judged against). The table has one row per minute.
     """
-    per_minute = readings.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
-        F.count(F.lit(1)).alias("n_records"), F.max("event_time").alias("_max")
+    markers = groups.where(F.col("window_start").isNull())
+    per_minute = markers.groupBy("minute").agg(
+        F.sum("n").alias("n_records"), F.max("max_event_time").alias("_max")
     )
     running = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_max = per_minute.select(
@@ -62,9 +94,11 @@ def minute_batches(readings: DataFrame, delay_seconds: int = settings.WATERMARK_
     return with_max.withColumn("prev_watermark", F.lag("watermark").over(Window.orderBy("minute")))
 
 
-def judged_contributions(placed: DataFrame, batches: DataFrame) -> DataFrame:
-    """Window contributions with ``late``: true when the batch's input watermark closed the window."""
+def judged_groups(groups: DataFrame, batches: DataFrame) -> DataFrame:
+    """Window contribution groups with ``late``: the minute's input watermark had closed the window."""
     minutes = bounded_broadcast(batches.select("minute", "prev_watermark"))
-    tagged = placed.withColumn("minute", F.date_trunc("minute", "timestamp")).join(minutes, "minute")
+    contributions = groups.where(F.col("window_start").isNotNull()).withColumn(
+        "window_end", F.col("window_start") + F.expr(f"INTERVAL {settings.WINDOW_SECONDS} SECONDS")
+    )
     late = F.coalesce(F.col("window_end") <= F.col("prev_watermark"), F.lit(False))
-    return tagged.withColumn("late", late)
+    return contributions.join(minutes, "minute").withColumn("late", late)

@@ -10,6 +10,7 @@ from climawatch.operators import decode, dedupe, replay, rules as rule_ops, wind
 from climawatch.plans.alerting import ALERT_COLUMNS
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import tables
+from climawatch.workspace import materialize
 
 # DuckDB SQL for ``late_readings``.
 LATE_READINGS_SQL = f"""
@@ -76,16 +77,19 @@ def late_readings(spark: SparkSession, tables_dir: str, block_millis: int = 1000
 
 
 def _minute_replay(spark: SparkSession, tables_dir: str):
-    readings = decode.decode_readings(tables.reading_records(spark, tables_dir))
-    batches = replay.minute_batches(readings)
-    judged = replay.judged_contributions(windows.assign_windows(readings), batches)
-    return batches, judged
+    readings = decode.decode_readings(
+        tables.reading_records(spark, tables_dir),
+        keep=["timestamp"],
+    )
+    groups = materialize(replay.minute_groups(readings))
+    batches = replay.minute_batches(groups)
+    return batches, replay.judged_groups(groups, batches)
 
 
 def watermark_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker minute: records, running max event time, watermark and late contributions."""
     batches, judged = _minute_replay(spark, tables_dir)
-    dropped = judged.where("late").groupBy("minute").agg(F.count(F.lit(1)).alias("n_dropped"))
+    dropped = judged.where("late").groupBy("minute").agg(F.sum("n").alias("n_dropped"))
     joined = batches.join(dropped, "minute", "left")
     return joined.select(
         "minute", "n_records", "max_event_time", "watermark",
@@ -103,7 +107,8 @@ def microbatch_alerts_by_minute(spark: SparkSession, tables_dir: str) -> DataFra
     batches, judged = _minute_replay(spark, tables_dir)
     accepted = judged.where(~F.col("late"))
     averages = accepted.groupBy("window_start", "window_end", "sensor_id").agg(
-        F.avg("temperature").alias("t_avg"), F.avg("humidity").alias("h_avg")
+        (F.sum("t_sum") / F.sum("t_n")).alias("t_avg"),
+        (F.sum("h_sum") / F.sum("h_n")).alias("h_avg"),
     )
     final = F.broadcast(batches.agg(F.max("watermark").alias("_final")))
     closed = averages.crossJoin(final).where(F.col("window_end") <= F.col("_final")).drop("_final")

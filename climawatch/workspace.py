@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, purpose: str) -> str:
     """Return a fresh, unused path under the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a reduced intermediate once to the checkpoint folder and read it back.
+
+    Used where several branches need the same aggregate of a large input:
+    the input is scanned and parsed once, and the lineage is cut so a lost
+    executor does not send the job back to the raw records.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

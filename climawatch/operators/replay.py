@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climawatch import settings
-from climawatch.operators.joins import bounded_broadcast
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
@@ -39,7 +38,9 @@ def with_arrival_watermark(
     per_block = staged.groupBy("_block").agg(F.max("event_time").alias("_block_max"))
     w_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     before = per_block.select("_block", F.max("_block_max").over(w_blocks).alias("_before"))
-    joined = staged.join(bounded_broadcast(before), "_block", "left")
+    # The block table has one row per block; adaptive execution broadcasts it
+    # when its measured size is small and keeps a shuffle join otherwise.
+    joined = staged.join(before, "_block", "left")
     prior = F.greatest("_in_block", "_before")
     return joined.withColumn("watermark", prior - _delay(delay_seconds)).drop("_block", "_in_block", "_before")
 
@@ -96,9 +97,11 @@ def minute_batches(groups: DataFrame, delay_seconds: int = settings.WATERMARK_SE
 
 def judged_groups(groups: DataFrame, batches: DataFrame) -> DataFrame:
     """Window contribution groups with ``late``: the minute's input watermark had closed the window."""
-    minutes = bounded_broadcast(batches.select("minute", "prev_watermark"))
+    minutes = batches.select("minute", "prev_watermark")
     contributions = groups.where(F.col("window_start").isNotNull()).withColumn(
         "window_end", F.col("window_start") + F.expr(f"INTERVAL {settings.WINDOW_SECONDS} SECONDS")
     )
     late = F.coalesce(F.col("window_end") <= F.col("prev_watermark"), F.lit(False))
+    # One row per broker minute; adaptive execution picks a broadcast join
+    # from its measured size.
     return contributions.join(minutes, "minute").withColumn("late", late)

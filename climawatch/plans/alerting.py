@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from climawatch.functions import encode
 from climawatch.operators import decode, rules as rule_ops, windows
-from climawatch.operators.joins import bounded_broadcast
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import tables
 
@@ -249,7 +248,9 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_hits"), _distinct_with_null("sensor_id").alias("n_sensors")
     )
     total = F.broadcast(averages.agg(F.count(F.lit(1)).alias("_total")))
-    joined = rules.select("id", "code").join(bounded_broadcast(hits), "id", "left").crossJoin(total)
+    # One row per rule id at most, and match_rules has already checked the
+    # rule count against the broadcast limit.
+    joined = rules.select("id", "code").join(F.broadcast(hits), "id", "left").crossJoin(total)
     return joined.select(
         "id", "code",
         F.coalesce("n_hits", F.lit(0)).cast("bigint").alias("n_hits"),

@@ -259,13 +259,15 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_sensor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+STATE_COLUMNS = ["sensor_id", "window_start", "window_end", "t_avg", "h_avg", "codes"]
+
+
+def latest_state(averages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each sensor's latest window average and the sorted codes that window triggers."""
-    averages = window_averages(spark, tables_dir)
     latest = averages.groupBy("sensor_id").agg(
         F.max_by(F.struct("window_start", "window_end", "t_avg", "h_avg"), "window_start").alias("_w")
     ).select("sensor_id", "_w.*")
-    matched = rule_ops.match_rules(latest, tables.alert_rules(spark, tables_dir))
+    matched = rule_ops.match_rules(latest, rules)
     codes = matched.groupBy("sensor_id").agg(F.array_sort(F.collect_set("code")).alias("codes"))
     joined = _null_safe_join(latest, codes, ["sensor_id"], "left")
     return joined.select(
@@ -274,6 +276,11 @@ def latest_sensor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def latest_sensor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's latest window average and the sorted codes that window triggers."""
+    return latest_state(window_averages(spark, tables_dir), tables.alert_rules(spark, tables_dir))
+
+
 def top_alert_windows(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k sliding windows in which the most sensors alerted."""
     per_window = sensor_alerts(spark, tables_dir).groupBy("window_start").agg(

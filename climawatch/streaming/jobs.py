@@ -18,7 +18,8 @@ from climawatch.functions import payload
 from climawatch.operators import dedupe
 from climawatch.operators.rules import match_rules
 from climawatch.operators.decode import decode_readings
-from climawatch.plans.alerting import collapse_alert_keys
+from climawatch.plans.alerting import STATE_COLUMNS, collapse_alert_keys, latest_state
+from climawatch.plans.monitoring import HOURLY_SUMMARY_SQL, hourly_rollup
 from climawatch.plans import sequences as seq_plans
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import streams, tables as landed
@@ -39,6 +40,12 @@ SELECT * FROM ({seq_plans.SENSOR_SESSIONS_SQL})
 WHERE session_end <= (SELECT max(event_time) FROM ({DECODED_READINGS_SQL})) - INTERVAL 10 SECOND
 """
 
+# DuckDB SQL for ``hourly_sensor_summary_stream``: hours closed by the final watermark.
+CLOSED_HOURS_SQL = f"""
+SELECT * FROM ({HOURLY_SUMMARY_SQL})
+WHERE hour + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM ({DECODED_READINGS_SQL})) - INTERVAL 10 SECOND
+"""
+
 # DuckDB SQL for ``alert_readback``: the alerts topic as it is.
 ALERT_READBACK_SQL = """
 SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType FROM alert_records
@@ -277,3 +284,42 @@ def sensor_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     readings = decode_readings(_readings_stream(spark, tables_dir), keep=[])
     return _drain_to_files(spark, "sensor_sessions_stream", seq_plans.sessions_stream(readings))
+
+
+def hourly_sensor_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly per-sensor rollup from the readings stream, each hour appended once it closes.
+
+    An hour is appended when the watermark (greatest event time minus 10 s)
+    reaches its end; later readings for it are dropped as late.
+    """
+    readings = decode_readings(_readings_stream(spark, tables_dir), keep=[])
+    rollup = hourly_rollup(readings, watermark=settings.WATERMARK_DELAY)
+    return _drain_to_files(spark, "hourly_sensor_summary_stream", rollup)
+
+
+def latest_sensor_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state per sensor, kept by upsert from the update-mode window stream.
+
+    Each micro-batch's changed windows are matched against the rules; per
+    sensor the latest window of the batch replaces the stored one when it is
+    at least as new, so replays and out-of-order batches never move a sensor
+    back in time.
+    """
+    runner.use_rocksdb_state(spark)
+    base = new_location(spark, "latest_sensor_state_stream")
+    table = f"{base}/table"
+    rules = landed.alert_rules(spark, tables_dir)
+    stream = pipelines.window_averages(_readings_stream(spark, tables_dir))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        state = latest_state(batch, rules).withColumn("_new", F.lit(1))
+        previous = tables.latest_version(spark, table, before=batch_id)
+        if previous is not None:
+            state = state.unionByName(previous.withColumn("_new", F.lit(0)))
+        newest = state.groupBy("sensor_id").agg(
+            F.max_by(F.struct(*STATE_COLUMNS[1:]), F.struct("window_start", "_new")).alias("_s")
+        ).select("sensor_id", "_s.*")
+        newest.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    runner.drain(runner.start_batches(stream, upsert, f"{base}/checkpoint", mode="update"))
+    return tables.latest_version(spark, table).select(*STATE_COLUMNS)

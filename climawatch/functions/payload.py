@@ -72,3 +72,14 @@ def event_time(epoch_text: Column) -> Column:
     secs = epoch_whole_second(epoch_text)
     valid = secs.between(settings.MIN_EPOCH_SECOND, settings.MAX_EPOCH_SECOND)
     return F.when(valid, F.timestamp_seconds(secs))
+
+
+def utc_floor(col: Column | str, unit_seconds: int) -> Column:
+    """An instant cut down to a whole ``unit_seconds`` since the epoch (UTC minutes, hours).
+
+    Unlike ``date_trunc`` the result does not depend on the session time zone.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    micros = F.unix_micros(c)
+    unit = F.lit(unit_seconds * 1_000_000)
+    return F.timestamp_micros(micros - F.pmod(micros, unit))

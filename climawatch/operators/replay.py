@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from climawatch.functions import payload
 from climawatch import settings
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
@@ -62,7 +63,7 @@ def minute_groups(readings: DataFrame) -> DataFrame:
     ).otherwise(F.array().cast("array<timestamp>"))
     slots = F.concat(F.array(F.lit(None).cast("timestamp")), starts)
     exploded = readings.select(
-        F.date_trunc("minute", "timestamp").alias("minute"),
+        payload.utc_floor("timestamp", 60).alias("minute"),
         "sensor_id", "event_time", "temperature", "humidity",
         F.explode(slots).alias("window_start"),
     )

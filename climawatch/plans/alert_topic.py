@@ -94,7 +94,7 @@ def alert_code_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per window hour and code, replays counted once, flagged when a rule has the code."""
     records = tables.alert_records(spark, tables_dir)
     decoded = alert_records.decode_alerts(records, extra=("value",))
-    counts = decoded.groupBy(F.date_trunc("hour", "window_start").alias("hour"), "code").agg(
+    counts = decoded.groupBy(payload.utc_floor("window_start", 3600).alias("hour"), "code").agg(
         F.count_distinct("value").alias("n_alerts"),
         F.count(F.lit(1)).alias("n_records"),
     )

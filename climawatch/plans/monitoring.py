@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from climawatch.functions import payload
 from climawatch import settings
 from climawatch.operators import decode, stats, windows
 from climawatch.operators.joins import bounded_broadcast
@@ -100,7 +101,7 @@ def ingest_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and payload bytes per topic partition and broker minute."""
     records = tables.reading_records(spark, tables_dir)
     return records.groupBy(
-        "topic", "partition", F.date_trunc("minute", "timestamp").alias("minute")
+        "topic", "partition", payload.utc_floor("timestamp", 60).alias("minute")
     ).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("n_bytes"),

@@ -59,7 +59,15 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def spark_frame(df) -> pd.DataFrame:
-    return df.toPandas()
+    """Collect a Spark result with timestamps as naive UTC, whatever the session zone."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)]
+    out = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns]).toPandas()
+    for c in stamps:
+        out[c] = pd.to_datetime(out[c], unit="us")
+    return out
 
 
 def assert_same(spark_df, sql: str, tables_dir: str, columns: list[str] | None = None) -> int:

@@ -65,8 +65,11 @@ def spark_frame(df) -> pd.DataFrame:
 
     stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)]
     out = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns]).toPandas()
+    epoch = datetime.datetime(1970, 1, 1)
     for c in stamps:
-        out[c] = pd.to_datetime(out[c], unit="us")
+        out[c] = [
+            None if pd.isna(x) else epoch + datetime.timedelta(microseconds=int(x)) for x in out[c]
+        ]
     return out
 
 

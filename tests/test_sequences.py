@@ -101,3 +101,16 @@ def test_arrival_watermark_with_tiny_blocks(spark, odd):
     a = replay.with_arrival_watermark(readings, block_millis=1000).select("topic", "partition", "offset", "watermark")
     b = replay.with_arrival_watermark(readings, block_millis=10 ** 9).select("topic", "partition", "offset", "watermark")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_trailing_mean_blocks_match_one_window(spark):
+    from pyspark.sql import Window
+    rows = _made_up_rows(seed=11, n=600)
+    readings = _readings(spark, rows).select("offset", "sensor_id", "event_time", "temperature")
+    blocked = sequences.trailing_mean(readings, "sensor_id", "event_time", "temperature", 60, block_seconds=60)
+    w = Window.partitionBy("sensor_id").orderBy(F.unix_seconds("event_time")).rangeBetween(-60, -1)
+    direct = readings.select("offset", F.avg("temperature").over(w).alias("baseline"))
+    got = {r.offset: r.baseline for r in blocked.select("offset", "baseline").collect()}
+    want = {r.offset: r.baseline for r in direct.collect()}
+    assert got.keys() == want.keys()
+    assert all((got[k] is None and want[k] is None) or abs(got[k] - want[k]) < 1e-9 for k in want)

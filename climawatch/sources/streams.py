@@ -12,6 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from climawatch import settings
 
 
+def kafka_source_options(
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    fail_on_data_loss: bool = True,
+    options: dict[str, str] | None = None,
+) -> dict[str, str]:
+    """Options of a topic subscription; caller options (security, limits) win."""
+    merged = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
+    }
+    merged.update(options or {})
+    return merged
+
+
 def kafka_records(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -28,16 +46,8 @@ def kafka_records(
     consumer continue past offsets that the broker no longer holds. Needs the
     ``spark-sql-kafka-0-10`` package on the classpath.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", str(fail_on_data_loss).lower())
-    )
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load().select(*settings.RECORD_COLUMNS)
+    opts = kafka_source_options(bootstrap_servers, topic, starting_offsets, fail_on_data_loss, options)
+    return spark.readStream.format("kafka").options(**opts).load().select(*settings.RECORD_COLUMNS)
 
 
 def file_records(

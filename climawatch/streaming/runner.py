@@ -75,6 +75,14 @@ def start_console(stream: DataFrame, checkpoint: str, mode: str = "append", trun
     return _trigger(writer, trigger).start()
 
 
+def kafka_sink_options(bootstrap_servers: str, topic: str, checkpoint: str,
+                       options: dict[str, str] | None = None) -> dict[str, str]:
+    """Options of a topic writer; caller options (security settings) win."""
+    merged = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "checkpointLocation": checkpoint}
+    merged.update(options or {})
+    return merged
+
+
 def start_kafka(
     records: DataFrame,
     bootstrap_servers: str,
@@ -88,14 +96,8 @@ def start_kafka(
     Security settings go in ``options`` (``kafka.security.protocol``,
     ``kafka.sasl.mechanism``, ``kafka.sasl.jaas.config``); nothing is hard-coded.
     """
-    writer = (
-        records.select("key", "value").writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-    )
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
+    opts = kafka_sink_options(bootstrap_servers, topic, checkpoint, options)
+    writer = records.select("key", "value").writeStream.format("kafka").options(**opts)
     return _trigger(writer, trigger).start()
 
 

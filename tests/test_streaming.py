@@ -92,3 +92,25 @@ def test_merge_is_idempotent(spark):
     once = rows()
     tables.merge_batch(spark, second, table, ["window_start", "sensor_id"], 1)
     assert once == rows() == [(t, 1, 1.0), (t, None, 3.0)]
+
+
+def test_topic_option_maps():
+    src = streams.kafka_source_options(
+        "broker:9092", "sensor-alerts", fail_on_data_loss=False,
+        options={"kafka.security.protocol": "SASL_SSL", "maxOffsetsPerTrigger": "1000"},
+    )
+    assert src == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "sensor-alerts", "startingOffsets": "earliest",
+        "failOnDataLoss": "false", "kafka.security.protocol": "SASL_SSL", "maxOffsetsPerTrigger": "1000",
+    }
+    sink = runner.kafka_sink_options("broker:9092", "sensor-alerts", "/cp", {"kafka.sasl.mechanism": "PLAIN"})
+    assert sink == {"kafka.bootstrap.servers": "broker:9092", "topic": "sensor-alerts",
+                    "checkpointLocation": "/cp", "kafka.sasl.mechanism": "PLAIN"}
+
+
+def test_console_preview_drains(spark, tiny):
+    base = new_location(spark, "console")
+    stream = pipelines.clean_readings(streams.table_records(spark, tiny, "reading_records"))
+    query = runner.start_console(stream, f"{base}/cp", truncate=False)
+    runner.drain(query)
+    assert query.lastProgress["numInputRows"] > 0

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climawatch import settings
 from climawatch.operators import decode, dedupe, replay, rules as rule_ops, windows
 from climawatch.plans.alerting import ALERT_COLUMNS
 from climawatch.plans.decoding import DECODED_READINGS_SQL

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from climawatch.functions import payload
 from climawatch import settings
 from climawatch.operators import decode, stats, windows
-from climawatch.operators.joins import bounded_broadcast
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import tables
 

@@ -151,7 +151,7 @@ def window_averages_update_stream(spark: SparkSession, tables_dir: str) -> DataF
         tables.write_batch(batch, f"{base}/out", batch_id)
 
     runner.drain(runner.start_batches(stream, keep, f"{base}/checkpoint", mode="update"))
-    emitted = tables.read_batches(spark, f"{base}/out")
+    emitted = tables.read_batches(spark, f"{base}/out", schema=stream.schema)
     latest = Window.partitionBy("window_start", "sensor_id").orderBy(F.desc("batch"))
     ranked = emitted.withColumn("_n", F.row_number().over(latest))
     return ranked.where("_n = 1").select(*pipelines.AVERAGE_COLUMNS)
@@ -205,7 +205,7 @@ def land_reading_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.write_batch(dedupe.drop_copies(batch), f"{base}/raw", batch_id)
 
     runner.drain(runner.start_batches(stream, land, f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/raw").drop("batch")
+    return tables.read_batches(spark, f"{base}/raw", schema=stream.schema).drop("batch")
 
 
 def _first_per_key(batch: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ returns a streaming DataFrame; the same operators run in batch on tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from climawatch import settings
 from climawatch.functions import encode, payload

@@ -1,7 +1,5 @@
-import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from climawatch.operators import decode, rules as rule_ops, windows
 from climawatch.plans import alerting

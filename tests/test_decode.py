@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from climawatch.operators import decode
 from climawatch.plans import decoding

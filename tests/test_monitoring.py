@@ -1,5 +1,4 @@
 import pandas as pd
-from pyspark.sql import functions as F
 
 from climawatch.plans import alert_topic, decoding, monitoring, sequences
 from tests import oracle

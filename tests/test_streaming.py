@@ -5,7 +5,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from climawatch.sources import streams
 from climawatch.streaming import pipelines, runner, tables

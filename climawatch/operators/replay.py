@@ -25,25 +25,42 @@ def _delay(seconds: int) -> Column:
 def with_arrival_watermark(
     readings: DataFrame,
     delay_seconds: int = settings.WATERMARK_SECONDS,
-    block_millis: int = 1000,
+    rows_per_block: int = 100_000,
 ) -> DataFrame:
     """Add ``watermark``: greatest event_time of strictly earlier records minus the delay.
 
     Records are ordered by (timestamp, partition, offset), the order a
-    consumer receives them; the first record has no watermark.
+    consumer receives them; the first record has no watermark. Copies must
+    be removed first. The running maximum is computed on three levels, each
+    bounded whatever the skew: inside blocks of at most ``rows_per_block``
+    consecutive offsets of one partition at one broker instant; across the
+    blocks of one broker second; and across seconds, whose table grows with
+    the time span only.
     """
-    block = F.floor(F.unix_millis("timestamp") / F.lit(block_millis)).cast("bigint")
-    staged = readings.withColumn("_block", block)
-    w_in = Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_in_block", F.max("event_time").over(w_in))
-    per_block = staged.groupBy("_block").agg(F.max("event_time").alias("_block_max"))
-    w_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_block.select("_block", F.max("_block_max").over(w_blocks).alias("_before"))
-    # The block table has one row per block; adaptive execution broadcasts it
-    # when its measured size is small and keeps a shuffle join otherwise.
-    joined = staged.join(before, "_block", "left")
-    prior = F.greatest("_in_block", "_before")
-    return joined.withColumn("watermark", prior - _delay(delay_seconds)).drop("_block", "_in_block", "_before")
+    second = F.floor(F.unix_micros("timestamp") / F.lit(1_000_000)).cast("bigint")
+    chunk = F.floor(F.col("offset") / F.lit(rows_per_block)).cast("bigint")
+    block = ["_second", "timestamp", "partition", "_chunk"]
+    staged = readings.select("*", second.alias("_second"), chunk.alias("_chunk"))
+    w_rows = Window.partitionBy(*block).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_in_block", F.max("event_time").over(w_rows))
+    blocks = staged.groupBy(*block).agg(F.max("event_time").alias("_block_max"))
+    w_blocks = Window.partitionBy("_second").orderBy("timestamp", "partition", "_chunk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    blocks = blocks.withColumn("_in_second", F.max("_block_max").over(w_blocks))
+    seconds = blocks.groupBy("_second").agg(F.max("_block_max").alias("_second_max"))
+    w_seconds = Window.orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = seconds.select("_second", F.max("_second_max").over(w_seconds).alias("_before_second"))
+    # Both state tables grow with the number of blocks and seconds, not rows;
+    # adaptive execution broadcasts them when they turn out small.
+    state = blocks.join(seconds, "_second").select(
+        *block, F.greatest("_in_second", "_before_second").alias("_before_block")
+    )
+    joined = staged.join(state, block, "left")
+    prior = F.greatest("_in_block", "_before_block")
+    return joined.withColumn("watermark", prior - _delay(delay_seconds)).drop(
+        "_second", "_chunk", "_in_block", "_before_block"
+    )
 
 
 def minute_groups(readings: DataFrame) -> DataFrame:

@@ -65,11 +65,11 @@ FROM closed JOIN alert_rules r
 """
 
 
-def late_readings(spark: SparkSession, tables_dir: str, block_millis: int = 1000) -> DataFrame:
+def late_readings(spark: SparkSession, tables_dir: str, rows_per_block: int = 100_000) -> DataFrame:
     """Window contributions that a record-by-record stream would drop as late."""
     records = dedupe.drop_copies(tables.reading_records(spark, tables_dir))
     readings = decode.decode_readings(records, keep=["topic", "partition", "offset", "timestamp"])
-    marked = replay.with_arrival_watermark(readings, block_millis=block_millis)
+    marked = replay.with_arrival_watermark(readings, rows_per_block=rows_per_block)
     placed = windows.assign_windows(marked)
     dropped = placed.where(F.col("window_end") <= F.col("watermark"))
     return dropped.select("topic", "partition", "offset", "sensor_id", "event_time", "window_start", "watermark")

@@ -80,6 +80,7 @@ def test_sequence_queries_match_duckdb(spark, tiny, odd):
         (seq_plans.sensor_sessions, seq_plans.SENSOR_SESSIONS_SQL),
         (seq_plans.rolling_baseline_deviation, seq_plans.ROLLING_BASELINE_SQL),
         (lateness.late_readings, lateness.LATE_READINGS_SQL),
+        (lambda s, f: lateness.late_readings(s, f, rows_per_block=3), lateness.LATE_READINGS_SQL),
         (lateness.watermark_by_minute, lateness.WATERMARK_BY_MINUTE_SQL),
         (lateness.microbatch_alerts_by_minute, lateness.MICROBATCH_ALERTS_SQL),
     ]
@@ -98,8 +99,8 @@ def test_arrival_watermark_with_tiny_blocks(spark, odd):
     from climawatch.operators import dedupe, replay
     records = dedupe.drop_copies(spark.read.parquet(f"{odd}/reading_records.parquet"))
     readings = decode.decode_readings(records, keep=["topic", "partition", "offset", "timestamp"])
-    a = replay.with_arrival_watermark(readings, block_millis=1000).select("topic", "partition", "offset", "watermark")
-    b = replay.with_arrival_watermark(readings, block_millis=10 ** 9).select("topic", "partition", "offset", "watermark")
+    a = replay.with_arrival_watermark(readings, rows_per_block=1).select("topic", "partition", "offset", "watermark")
+    b = replay.with_arrival_watermark(readings, rows_per_block=10 ** 12).select("topic", "partition", "offset", "watermark")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -76,7 +76,8 @@ def _drain_to_files(spark: SparkSession, name: str, stream: DataFrame, mode: str
                     trigger: str | None = "availableNow") -> DataFrame:
     runner.use_rocksdb_state(spark)
     base = new_location(spark, name)
-    query = runner.start_to_files(stream, f"{base}/out", f"{base}/checkpoint", mode=mode, trigger=trigger)
+    with runner.state_partitions(spark):
+        query = runner.start_to_files(stream, f"{base}/out", f"{base}/checkpoint", mode=mode, trigger=trigger)
     runner.drain(query)
     return spark.read.schema(stream.schema).parquet(f"{base}/out")
 
@@ -127,7 +128,8 @@ def periodic_trigger_publish(spark: SparkSession, tables_dir: str,
     rules = landed.alert_rules(spark, tables_dir)
     encoded = pipelines.encoded_alerts(_readings_stream(spark, tables_dir), rules)
     base = new_location(spark, "periodic_trigger_publish")
-    query = runner.start_to_files(encoded, f"{base}/out", f"{base}/checkpoint", trigger=interval)
+    with runner.state_partitions(spark):
+        query = runner.start_to_files(encoded, f"{base}/out", f"{base}/checkpoint", trigger=interval)
     try:
         query.processAllAvailable()
     finally:
@@ -150,7 +152,9 @@ def window_averages_update_stream(spark: SparkSession, tables_dir: str) -> DataF
     def keep(batch: DataFrame, batch_id: int) -> None:
         tables.write_batch(batch, f"{base}/out", batch_id)
 
-    runner.drain(runner.start_batches(stream, keep, f"{base}/checkpoint", mode="update"))
+    with runner.state_partitions(spark):
+        query = runner.start_batches(stream, keep, f"{base}/checkpoint", mode="update")
+    runner.drain(query)
     emitted = tables.read_batches(spark, f"{base}/out", schema=stream.schema)
     latest = Window.partitionBy("window_start", "sensor_id").orderBy(F.desc("batch"))
     ranked = emitted.withColumn("_n", F.row_number().over(latest))
@@ -167,7 +171,9 @@ def window_average_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     def merge(batch: DataFrame, batch_id: int) -> None:
         tables.merge_batch(spark, batch, table, ["window_start", "sensor_id"], batch_id)
 
-    runner.drain(runner.start_batches(stream, merge, f"{base}/checkpoint", mode="update"))
+    with runner.state_partitions(spark):
+        query = runner.start_batches(stream, merge, f"{base}/checkpoint", mode="update")
+    runner.drain(query)
     return tables.latest_version(spark, table).select(*pipelines.AVERAGE_COLUMNS)
 
 
@@ -191,7 +197,9 @@ def alert_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.replace_groups(spark, alerts, batch.select(*windows_key), table, windows_key, batch_id)
         batch.unpersist()
 
-    runner.drain(runner.start_batches(stream, merge, f"{base}/checkpoint", mode="update"))
+    with runner.state_partitions(spark):
+        query = runner.start_batches(stream, merge, f"{base}/checkpoint", mode="update")
+    runner.drain(query)
     columns = ["window_start", "sensor_id", "code", "window_end", "t_avg", "h_avg", "message", "n_rules"]
     return tables.latest_version(spark, table).select(*columns)
 
@@ -204,7 +212,9 @@ def land_reading_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     def land(batch: DataFrame, batch_id: int) -> None:
         tables.write_batch(dedupe.drop_copies(batch), f"{base}/raw", batch_id)
 
-    runner.drain(runner.start_batches(stream, land, f"{base}/checkpoint"))
+    with runner.state_partitions(spark):
+        query = runner.start_batches(stream, land, f"{base}/checkpoint")
+    runner.drain(query)
     return tables.read_batches(spark, f"{base}/raw", schema=stream.schema).drop("batch")
 
 
@@ -239,7 +249,9 @@ def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.write_batch(fresh.where(F.col("key").isNotNull()).select("key"), f"{base}/seen", batch_id)
         fresh.unpersist()
 
-    runner.drain(runner.start_batches(stream, dedupe_batch, f"{base}/checkpoint"))
+    with runner.state_partitions(spark):
+        query = runner.start_batches(stream, dedupe_batch, f"{base}/checkpoint")
+    runner.drain(query)
     out = spark.read.parquet(f"{base}/out")
     decoded = decode_readings(out, keep=["key", "topic", "partition", "offset"])
     return decoded.select("key", "topic", "partition", "offset", "event_time", "sensor_id", "temperature", "humidity")
@@ -270,7 +282,9 @@ class ResumableAlertStream:
         return pipelines.alerts(records, self.rules, self.watermark)
 
     def drain(self) -> None:
-        runner.drain(runner.start_to_files(self._stream(), self.out, self.checkpoint))
+        with runner.state_partitions(self.spark):
+            query = runner.start_to_files(self._stream(), self.out, self.checkpoint)
+        runner.drain(query)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self._stream().schema).parquet(self.out)
@@ -321,5 +335,7 @@ def latest_sensor_state_stream(spark: SparkSession, tables_dir: str) -> DataFram
         ).select("sensor_id", "_s.*")
         newest.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    runner.drain(runner.start_batches(stream, upsert, f"{base}/checkpoint", mode="update"))
+    with runner.state_partitions(spark):
+        query = runner.start_batches(stream, upsert, f"{base}/checkpoint", mode="update")
+    runner.drain(query)
     return tables.latest_version(spark, table).select(*STATE_COLUMNS)

@@ -8,6 +8,7 @@ a restarted query resumes where it stopped and never re-reads consumed input.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,25 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start queries inside this block with ``n`` shuffle (and state) partitions.
+
+    A stateful stream fixes its partition count at the first start of its
+    checkpoint, from ``spark.sql.shuffle.partitions``. The default here is one
+    partition per core of the cluster, which sizes state stores and tasks to
+    the executors instead of a fixed 200. The session setting is restored
+    once the queries have started (each query keeps its own copy).
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _trigger(writer, trigger: str | None):
     if trigger is None or trigger == "availableNow":
         return writer.trigger(availableNow=True)

@@ -22,6 +22,25 @@ def _delay(seconds: int) -> Column:
     return F.expr(f"INTERVAL {seconds} SECONDS")
 
 
+# Block widths, in milliseconds, that nest exactly inside a broker second.
+BLOCK_MILLIS_CHOICES = [1000, 500, 250, 200, 125, 100, 50, 40, 25, 20, 10, 8, 5, 4, 2, 1]
+
+
+def block_millis_for(records: DataFrame, rows_per_block: int = 2_000_000) -> int:
+    """Widest block that keeps the busiest broker second's blocks near ``rows_per_block``.
+
+    Counts rows per broker second (one aggregation over the timestamp column,
+    no payload parsing) and assumes a busy second spreads its rows over its
+    milliseconds. Quiet data keeps whole-second blocks.
+    """
+    per_second = records.groupBy(F.floor(F.unix_millis("timestamp") / F.lit(1000))).count()
+    peak = per_second.agg(F.max("count")).first()[0] or 0
+    for width in BLOCK_MILLIS_CHOICES:
+        if peak * width / 1000 <= rows_per_block:
+            return width
+    return 1
+
+
 def with_arrival_watermark(
     readings: DataFrame,
     delay_seconds: int = settings.WATERMARK_SECONDS,
@@ -30,20 +49,39 @@ def with_arrival_watermark(
     """Add ``watermark``: greatest event_time of strictly earlier records minus the delay.
 
     Records are ordered by (timestamp, partition, offset), the order a
-    consumer receives them; the first record has no watermark.
+    consumer receives them; the first record has no watermark. Copies must
+    be removed first. The running maximum has three levels: a window inside
+    each block of ``block_millis`` of broker time, a window over the blocks of
+    each broker second, and a prefix over seconds. The block and second
+    tables grow with the time span, not with the rows; lowering
+    ``block_millis`` (it must divide 1000) splits a burst second over tasks.
     """
-    block = F.floor(F.unix_millis("timestamp") / F.lit(block_millis)).cast("bigint")
-    staged = readings.withColumn("_block", block)
-    w_in = Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_in_block", F.max("event_time").over(w_in))
-    per_block = staged.groupBy("_block").agg(F.max("event_time").alias("_block_max"))
-    w_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_block.select("_block", F.max("_block_max").over(w_blocks).alias("_before"))
-    # The block table has one row per block; adaptive execution broadcasts it
-    # when its measured size is small and keeps a shuffle join otherwise.
-    joined = staged.join(before, "_block", "left")
-    prior = F.greatest("_in_block", "_before")
-    return joined.withColumn("watermark", prior - _delay(delay_seconds)).drop("_block", "_in_block", "_before")
+    if block_millis < 1 or 1000 % block_millis:
+        raise ValueError("block_millis must divide 1000")
+    millis = F.unix_millis("timestamp")
+    staged = readings.select(
+        "*",
+        F.floor(millis / F.lit(block_millis)).cast("bigint").alias("_block"),
+        F.floor(millis / F.lit(1000)).cast("bigint").alias("_second"),
+    )
+    w_rows = Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_in_block", F.max("event_time").over(w_rows))
+    blocks = staged.groupBy("_second", "_block").agg(F.max("event_time").alias("_block_max"))
+    w_blocks = Window.partitionBy("_second").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_in_second", F.max("_block_max").over(w_blocks))
+    seconds = blocks.groupBy("_second").agg(F.max("_block_max").alias("_second_max"))
+    w_seconds = Window.orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = seconds.select("_second", F.max("_second_max").over(w_seconds).alias("_before_second"))
+    # Both state tables have one row per block or second; adaptive execution
+    # broadcasts them when they turn out small and keeps a shuffle join otherwise.
+    state = blocks.join(seconds, "_second").select(
+        "_block", F.greatest("_in_second", "_before_second").alias("_before_block")
+    )
+    joined = staged.join(state, "_block", "left")
+    prior = F.greatest("_in_block", "_before_block")
+    return joined.withColumn("watermark", prior - _delay(delay_seconds)).drop(
+        "_block", "_second", "_in_block", "_before_block"
+    )
 
 
 def minute_groups(readings: DataFrame) -> DataFrame:

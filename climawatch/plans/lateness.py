@@ -65,11 +65,16 @@ FROM closed JOIN alert_rules r
 """
 
 
-def late_readings(spark: SparkSession, tables_dir: str, block_millis: int = 1000) -> DataFrame:
-    """Window contributions that a record-by-record stream would drop as late."""
-    records = dedupe.drop_copies(tables.reading_records(spark, tables_dir))
+def late_readings(spark: SparkSession, tables_dir: str, block_millis: int | None = None) -> DataFrame:
+    """Window contributions that a record-by-record stream would drop as late.
+
+    ``block_millis`` defaults to a width chosen from the busiest broker second.
+    """
+    raw = tables.reading_records(spark, tables_dir)
+    width = block_millis or replay.block_millis_for(raw)
+    records = dedupe.drop_copies(raw)
     readings = decode.decode_readings(records, keep=["topic", "partition", "offset", "timestamp"])
-    marked = replay.with_arrival_watermark(readings, block_millis=block_millis)
+    marked = replay.with_arrival_watermark(readings, block_millis=width)
     placed = windows.assign_windows(marked)
     dropped = placed.where(F.col("window_end") <= F.col("watermark"))
     return dropped.select("topic", "partition", "offset", "sensor_id", "event_time", "window_start", "watermark")

@@ -80,6 +80,7 @@ def test_sequence_queries_match_duckdb(spark, tiny, odd):
         (seq_plans.sensor_sessions, seq_plans.SENSOR_SESSIONS_SQL),
         (seq_plans.rolling_baseline_deviation, seq_plans.ROLLING_BASELINE_SQL),
         (lateness.late_readings, lateness.LATE_READINGS_SQL),
+        (lambda s, f: lateness.late_readings(s, f, block_millis=4), lateness.LATE_READINGS_SQL),
         (lateness.watermark_by_minute, lateness.WATERMARK_BY_MINUTE_SQL),
         (lateness.microbatch_alerts_by_minute, lateness.MICROBATCH_ALERTS_SQL),
     ]
@@ -99,7 +100,7 @@ def test_arrival_watermark_with_tiny_blocks(spark, odd):
     records = dedupe.drop_copies(spark.read.parquet(f"{odd}/reading_records.parquet"))
     readings = decode.decode_readings(records, keep=["topic", "partition", "offset", "timestamp"])
     a = replay.with_arrival_watermark(readings, block_millis=1000).select("topic", "partition", "offset", "watermark")
-    b = replay.with_arrival_watermark(readings, block_millis=10 ** 9).select("topic", "partition", "offset", "watermark")
+    b = replay.with_arrival_watermark(readings, block_millis=1).select("topic", "partition", "offset", "watermark")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -114,3 +115,11 @@ def test_trailing_mean_blocks_match_one_window(spark):
     want = {r.offset: r.baseline for r in direct.collect()}
     assert got.keys() == want.keys()
     assert all((got[k] is None and want[k] is None) or abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_block_width_follows_the_busiest_second(spark):
+    from climawatch.operators import replay
+    quiet = builders.records(spark, ["{}"] * 10, broker_times=[0] * 10)
+    assert replay.block_millis_for(quiet) == 1000
+    assert replay.block_millis_for(quiet, rows_per_block=2) == 200
+    assert replay.block_millis_for(quiet, rows_per_block=0) == 1

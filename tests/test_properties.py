@@ -1,10 +1,9 @@
 """Property checks: generated payloads against a plain-Python decoder, and join identities."""
 
-import datetime
 import decimal
 import json
 
-from hypothesis import HealthCheck, given, settings, strategies as st
+from hypothesis import HealthCheck, Phase, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from climawatch.operators import decode, rules as rule_ops, windows
@@ -20,7 +19,7 @@ def _reject_constant(name):
 
 
 def python_decode(text):
-    """The decoding rules restated in plain Python, for comparison."""
+    """The decoding rules restated in plain Python; the event time as epoch seconds."""
     nothing = (None, None, None, None)
     if text is None or text == "":
         return nothing
@@ -46,17 +45,15 @@ def python_decode(text):
             secs = int(decimal.Decimal(raw.strip()))
         except (decimal.InvalidOperation, ValueError, OverflowError):
             secs = None
-    event_time = None
-    if secs is not None and MIN_S <= secs <= MAX_S:
-        event_time = datetime.datetime(1970, 1, 1) + datetime.timedelta(seconds=secs)
-    return (event_time, as_int(obj.get("temperature")), as_int(obj.get("humidity")),
+    event_second = secs if secs is not None and MIN_S <= secs <= MAX_S else None
+    return (event_second, as_int(obj.get("temperature")), as_int(obj.get("humidity")),
             as_int(obj.get("number_of_sensors")))
 
 
 epochs = st.one_of(
     st.integers(min_value=-10 ** 12, max_value=10 ** 12),
     st.floats(min_value=-1e11, max_value=1e11, allow_nan=False),
-    st.sampled_from([1e18, 1780272012.999999, -0.5, 0]),
+    st.sampled_from([1e18, 1780272012.999999, -0.5, 0, MIN_S, MIN_S - 1, MAX_S, MAX_S + 1]),
     st.decimals(min_value=-10 ** 10, max_value=10 ** 10, places=6, allow_nan=False).map(str),
     st.sampled_from(["noon", "", "NaN", "1e5", " 17 "]),
     st.none(), st.booleans(),
@@ -81,13 +78,18 @@ def _render(payload, how):
     return text
 
 
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck),
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.lists(st.tuples(fields, st.integers(min_value=0, max_value=3)), min_size=150, max_size=250))
 def test_decoding_agrees_with_plain_python(spark, cases):
     texts = [_render(p, how) for p, how in cases] + ["null", "[1]", "{'timestamp': 1}", '{"timestamp": NaN}']
-    got = decode.decode_readings(builders.records(spark, texts), keep=["offset"]).orderBy("offset").collect()
+    decoded = decode.decode_readings(builders.records(spark, texts), keep=["offset"])
+    # Compare event times as epoch seconds: Python datetimes cannot hold the
+    # earliest valid instants in every local zone.
+    got = decoded.select("offset", F.unix_seconds("event_time").alias("event_second"),
+                         "temperature", "humidity", "sensor_id").orderBy("offset").collect()
     for text, row in zip(texts, got):
-        assert (row.event_time, row.temperature, row.humidity, row.sensor_id) == python_decode(text), text
+        assert (row.event_second, row.temperature, row.humidity, row.sensor_id) == python_decode(text), text
 
 
 def test_pairs_filtered_equal_range_join(spark, odd):

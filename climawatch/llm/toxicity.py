@@ -290,17 +290,21 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def scored_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``toxicity`` to documents, by a model learned from two of three folds of the labelled ones."""
+def learned_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit to two of three folds of the labelled documents; the third is left for evaluation."""
     learned = labels.filter(labelled.fold(F.col("doc_id"), 3) != 1)
-    model = fit_toxicity(labelled.labelled_texts(documents, learned, "toxic", TRAIN_ROWS))
-    return documents.withColumn("toxicity", toxicity_score(F.col("text"), model))
+    return fit_toxicity(labelled.labelled_texts(documents, learned, "toxic", TRAIN_ROWS))
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Keep the documents that score below TOXIC; all columns stay."""
+    return documents.filter(toxicity_score(F.col("text"), learned_model(documents, labels)) < TOXIC)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document; ``held_out`` marks those whose labels were never learned from."""
     documents = tables.read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = scored_toxicity(documents, tables.read_table(spark, tables_dir, "labels"))
-    return scored.select(
-        "doc_id", (labelled.fold(F.col("doc_id"), 3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+    model = learned_model(documents, tables.read_table(spark, tables_dir, "labels"))
+    scored = documents.select("doc_id", (labelled.fold(F.col("doc_id"), 3) == 1).alias("held_out"),
+                              toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))

@@ -159,7 +159,8 @@ def pack_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
             names = [c.split()[0] for c in PIECES.split(", ")]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
-    placed = stored.select("row", "doc_id", "ids").join(starts.select("row", "stream_start").hint("shuffle_hash"), "row")
+    placed = stored.select("row", "doc_id", "ids").join(
+        starts.select("row", "stream_start").hint("shuffle_hash"), "row")
     return placed.select("doc_id", "stream_start", "ids").mapInArrow(cut, PIECES)
 
 

@@ -20,10 +20,13 @@ import tiktoken
 from climawatch.llm import text_hashing
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ADJACENT_BLANKS = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] | [\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
+_BLANK = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
+#: Texts that are encoded whole: empty ones, those with a space next to another blank, and those with one at an end.
+NOT_BY_WORD = rf"{_BLANK} | {_BLANK}|\A{_BLANK}| \z|\A\z"
 #: Ids are stored as unsigned 16-bit numbers; larger vocabularies are refused.
 STORED = np.dtype("<u2")
-MOST_CACHED = 200_000
+#: Bytes of text whose words are encoded together.
+STEP_BYTES = 8 << 20
 
 
 def vocabulary_path() -> str:
@@ -39,40 +42,43 @@ class WordEncoder:
             raise ValueError(f"{path} has ids over {np.iinfo(STORED).max}")
         self.encoding = tiktoken.Encoding(
             os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
+        self.begins_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.begins_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
     def whole(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), STORED).tobytes()
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > MOST_CACHED:
-            self.known.clear()
-        known, encoded = self.known, []
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = self.whole(" " + word)
-            encoded.append(ids)
-        return encoded
+    def _by_word(self, texts: pa.Array) -> list[bytes] | None:
+        """The ids of texts without adjacent blanks; None if their words can't be told apart."""
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary), " ")
+        ids = self.encoding.encode_to_numpy(f" {joined[0].as_py()}", disallowed_special=()).astype(STORED)
+        starts = np.flatnonzero(self.begins_word[ids])  # a token begins with a space where a word does
+        if len(starts) != len(coded.dictionary):
+            return None
+        sizes = np.diff(np.append(starts, len(ids)))
+        words, bounds = coded.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
+        heads = [self.whole(w) for w in coded.dictionary.take(pa.array(words[bounds[:-1]])).to_pylist()]
+        lengths = sizes[words]
+        lengths[bounds[:-1]] = 0  # a text's first word has no space in front
+        ends = np.cumsum(lengths)
+        places = np.repeat(starts[words] - (ends - lengths), lengths) + np.arange(ends[-1])
+        stored = ids[places].tobytes()
+        cuts = (np.concatenate([[0], ends])[bounds] * STORED.itemsize).tolist()
+        return [head + stored[a:b] for head, a, b in zip(heads, cuts[:-1], cuts[1:], strict=True)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as STORED numbers; none for a null or empty one."""
-        texts = pc.fill_null(texts, "")
+        texts = pc.fill_null(texts, "").cast(pa.string())
         _, offsets = text_hashing.utf8(texts)
-        found = []
-        for first, last in text_hashing.steps(offsets, 4 * text_hashing.STEP_BYTES):
+        found: list[bytes] = []
+        for first, last in text_hashing.steps(offsets, STEP_BYTES):
             part = texts.slice(first, last - first)
-            split = pc.split_pattern(part, " ")
-            coded = split.flatten().dictionary_encode()
-            table = self._words(coded.dictionary.to_pylist())
-            indices, bounds = coded.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
-            whole = pc.match_substring_regex(part, ADJACENT_BLANKS).to_pylist()
-            for text, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-                if whole[text]:
-                    found.append(self.whole(part[text].as_py()))
-                else:
-                    head = self.whole(coded.dictionary[int(indices[a])].as_py())
-                    found.append(head + b"".join(map(table.__getitem__, indices[a + 1:b].tolist())))
+            whole = pc.match_substring_regex(part, NOT_BY_WORD)
+            plain = part.filter(pc.invert(whole))
+            encoded = iter((self._by_word(plain) if len(plain) else None) or [self.whole(t) for t in plain.to_pylist()])
+            found.extend(self.whole(part[i].as_py()) if own else next(encoded) for i, own in enumerate(whole.to_pylist()))
         return found
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climawatch.llm import text_hashing
+from climawatch.llm.batches import in_small_batches
 from climawatch.sources import tables
 
 WINDOW_WORDS = 13
@@ -217,6 +218,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> Column:
     The struct has n_words, n_hit (words inside any window) and items (distinct ids as text,
     sorted; an item without an id marks words only). A null or empty text has no words.
     """
+    in_small_batches(documents)
     found = []
     for windows in item_blocks(benchmark):
         hashes, places = windows.shingles()

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climawatch import workspace
+from climawatch.llm.batches import in_small_batches
 from climawatch.sources import tables
 
 #: A subtree is part of the template if it is on at least so many pages of its host, and on this share of them.
@@ -185,7 +186,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Pages without a host are read without a template.
     """
-    located = pages.select("page_id", "url", "html", page_host(F.col("url")).alias("host"))
+    located = in_small_batches(pages).select("page_id", "url", "html", page_host(F.col("url")).alias("host"))
     templates = site_templates(located.filter("host <> ''"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

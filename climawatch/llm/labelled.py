@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climawatch.llm.batches import in_small_batches
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """A document's fold, from the CRC-32 of its id as text."""
@@ -25,7 +27,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: in
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return in_small_batches(documents).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climawatch.llm import labelled, text_hashing
+from climawatch.llm.batches import in_small_batches
 from climawatch.sources import tables
 
 UNKNOWN = "und"
@@ -228,7 +229,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             names, shares = model.predict(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": pa.array(shares)})
 
-    return documents.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
 def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:

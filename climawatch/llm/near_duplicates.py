@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climawatch import workspace
+from climawatch.llm.batches import in_small_batches
 from climawatch.llm.components import connected_components
 from climawatch.sources import tables
 
@@ -156,7 +157,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     component_id, the smallest doc_id of its group. Texts without words share fingerprint 0.
     """
     marked = workspace.materialize(
-        documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+        in_small_batches(documents).select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(first.select("fingerprint"), max_distance))
     placed = first.join(roots, first["fingerprint"] == roots["node"], "left").select(

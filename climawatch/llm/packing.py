@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from climawatch import workspace
 from climawatch.llm import text_hashing, tokens
+from climawatch.llm.batches import in_small_batches
 from climawatch.sources import tables
 
 SEQUENCE_TOKENS = 2048
@@ -88,7 +89,7 @@ def tokenised(documents: DataFrame, vocabulary: str) -> DataFrame:
                 "ids": pa.array(found, pa.binary()),
             })
 
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, place long, n_tokens long, ids binary")
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(encode, "doc_id long, place long, n_tokens long, ids binary")
 
 
 def running_starts(lengths: DataFrame, order: list[str], length: str, start: str) -> tuple[DataFrame, int]:

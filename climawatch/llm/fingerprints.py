@@ -94,6 +94,25 @@ def n_distinct(sketch: np.ndarray) -> float:
     return float(len(sketch)) if len(sketch) < SIZE else (SIZE - 1) / ((int(sketch[-1]) + 1) / 2.0**64)
 
 
+def compared_texts(text: Column, *others: Column) -> Column:
+    """Fingerprint a text and others, and estimate how alike the text is to each of them.
+
+    Gives a struct of fingerprint, other_fingerprints and likeness. One call instead of
+    several keeps it to one Python process a task.
+    """
+
+    @F.arrow_udf("struct<fingerprint:string,other_fingerprints:array<string>,likeness:array<double>>")
+    def of(own: pa.Array, *more: pa.Array) -> pa.Array:
+        first, rest = text_fingerprints(own), [text_fingerprints(texts) for texts in more]
+        near = [[likeness(_read(a), _read(b)) for a, b in zip(first, sketches, strict=True)] for sketches in rest]
+        return pa.StructArray.from_arrays(
+            [pa.array(first, pa.string()), pa.array(list(map(list, zip(*rest, strict=True))), pa.list_(pa.string())),
+             pa.array(list(map(list, zip(*near, strict=True))), pa.list_(pa.float64()))],
+            ["fingerprint", "other_fingerprints", "likeness"])
+
+    return of(text, *others)
+
+
 def _compared(measure, one: Column, other: Column) -> Column:
     @F.arrow_udf("double")
     def of(ones: pa.Array, others: pa.Array) -> pa.Array:

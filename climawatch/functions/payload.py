@@ -23,38 +23,43 @@ def as_text(col: Column | str) -> Column:
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
-def ends_as_object(text: Column) -> Column:
-    """True when the text ends with the closing brace of an object (trailing blanks allowed)."""
-    return F.coalesce(F.regexp_like(text, F.lit(r"\}\s*$")), F.lit(False))
+# Decimal digits with an optional sign, fraction and exponent; a cast alone would also take "12.5d".
+PLAIN_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one complete JSON object.
+def marked_payload(text: Column) -> Column:
+    """Parse the text once, as the first element of an array whose second element is a known one.
 
-    ``json_object_keys`` is null for malformed text, cut-short objects,
-    non-standard tokens such as a bare NaN, JSON null, arrays and scalars.
-    The closing-brace test rejects text trailing after the object.
+    Text after an object, a second object, single quotes, raw control characters, a bare NaN,
+    scalars and cut-short text all spoil that array; see ``sole_object``.
     """
-    return F.json_object_keys(text).isNotNull() & ends_as_object(text)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')),
+                       f"array<struct<{settings.READING_PAYLOAD_DDL}, _end int>>", STRICT_JSON)
 
 
-def reading_payload(text: Column) -> Column:
-    """The four reading fields as a struct; all null unless ``text`` is one JSON object.
-
-    One strict JSON parse per payload: malformed or cut-short text, JSON null,
-    arrays and scalars give all-null fields, and the closing-brace test rejects
-    text trailing after the object. Spark's reader keeps the neighbours of a
-    mistyped field: an integer field holding 28.5, "28", 2e1 or a value beyond
-    32 bits reads as null while the other fields survive. The epoch is kept as
-    text for ``epoch_seconds``.
+def sole_object(marked: Column) -> Column:
+    """The four reading fields as a struct; null unless the text was exactly one JSON object.
+
+    Spark's reader keeps the neighbours of a mistyped field: an integer field holding 28.5,
+    "28", 2e1 or a value beyond 32 bits reads as null while the other fields survive. The
+    epoch is kept as text for ``epoch_seconds``.
     """
-    parsed = F.from_json(text, settings.READING_PAYLOAD_DDL, STRICT_JSON)
-    return F.when(ends_as_object(text), parsed)
+    return F.when((F.size(marked) == 2) & F.get(marked, F.lit(1))["_end"].isNotNull(), F.get(marked, F.lit(0)))
+
+
+def reading_payload(text: Column) -> Column:
+    """The fields of a payload text, all in one expression."""
+    return sole_object(marked_payload(text))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is exactly one complete JSON object."""
+    return reading_payload(text).isNotNull()
 
 
 def epoch_seconds(epoch_text: Column) -> Column:
     """The epoch as a double; null unless it is a finite number."""
-    d = epoch_text.try_cast("double")
+    d = F.when(epoch_text.rlike(PLAIN_NUMBER), epoch_text.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
@@ -64,7 +69,8 @@ def epoch_whole_second(epoch_text: Column) -> Column:
     Text is read as a decimal, so a quoted epoch such as "1780272012.999999"
     is cut exactly rather than rounded through a double.
     """
-    return epoch_text.try_cast("decimal(38,18)").try_cast("bigint")
+    plain = F.when(epoch_text.rlike(PLAIN_NUMBER), epoch_text)
+    return plain.try_cast("decimal(38,18)").try_cast("bigint")
 
 
 def event_time(epoch_text: Column) -> Column:

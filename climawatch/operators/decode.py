@@ -23,7 +23,7 @@ def decode_record_bytes(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_readings(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_readings(records: DataFrame, keep: list[str] | None = None, flag_objects: bool = False) -> DataFrame:
     """Typed readings, one row per record, never an error.
 
     Adds ``epoch_seconds``, ``event_time``, ``temperature``, ``humidity`` and
@@ -31,18 +31,22 @@ def decode_readings(records: DataFrame, keep: list[str] | None = None) -> DataFr
     columns). A payload that is not one complete JSON object gives nulls; an
     integer field is null unless it holds a 32-bit JSON integer; the sensor is
     read from ``number_of_sensors`` only; the event time is the payload epoch
-    cut to a whole second and never the broker time.
+    cut to a whole second and never the broker time. ``flag_objects`` adds ``is_object``:
+    whether the payload is one complete JSON object.
     """
     keep = list(records.columns) if keep is None else keep
     text = payload.as_text("value")
-    staged = records.select(*keep, payload.reading_payload(text).alias("_payload"))
-    epoch_text = F.col("_payload.timestamp")
+    staged = records.select(*keep, payload.marked_payload(text).alias("_marked"))
+    found = payload.sole_object(F.col("_marked"))
+    epoch_text = found["timestamp"]
+    flags = [found.isNotNull().alias("is_object")] if flag_objects else []
     fields = F.struct(
+        *flags,
         payload.epoch_seconds(epoch_text).alias("epoch_seconds"),
         payload.event_time(epoch_text).alias("event_time"),
-        F.col("_payload.temperature").alias("temperature"),
-        F.col("_payload.humidity").alias("humidity"),
-        F.col("_payload.number_of_sensors").alias("sensor_id"),
+        found["temperature"].alias("temperature"),
+        found["humidity"].alias("humidity"),
+        found["number_of_sensors"].alias("sensor_id"),
     )
     # The one-element generator keeps later filters on the decoded fields
     # (such as the not-null event time of window assignment) above the parse,
@@ -67,9 +71,5 @@ def event_times(records: DataFrame) -> DataFrame:
 def payload_status(records: DataFrame) -> DataFrame:
     """Decoded readings plus ``has_payload`` and ``is_object`` flags of the raw value."""
     text = payload.as_text("value")
-    flagged = records.withColumn("_text", text).select(
-        "*",
-        (F.col("_text").isNotNull() & (F.length("_text") > 0)).alias("has_payload"),
-        payload.is_json_object(F.col("_text")).alias("is_object"),
-    ).drop("_text")
-    return decode_readings(flagged)
+    flagged = records.withColumn("has_payload", text.isNotNull() & (F.length(text) > 0))
+    return decode_readings(flagged, flag_objects=True)

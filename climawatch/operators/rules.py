@@ -46,16 +46,12 @@ def broadcast_rules(rules: DataFrame, max_rows: int = settings.MAX_BROADCAST_RUL
 def pair_with_rules(averages: DataFrame, rules: DataFrame) -> DataFrame:
     """Every window average paired with every rule, unfiltered.
 
-    The output is averages x rules rows by definition; the rules side is
-    broadcast after its size is checked, so the averages are never shuffled.
+    The output is averages x rules rows by definition. A rule table within the broadcast
+    limit goes to every task, so the averages are not shuffled; a larger one is joined
+    without that hint.
     """
     small = broadcast_rules(rules)
-    if small is None:
-        raise ValueError(
-            "the rule table is larger than settings.MAX_BROADCAST_RULES; pairing every "
-            "average with every rule would not fit, use match_rules instead"
-        )
-    return averages.crossJoin(small)
+    return averages.crossJoin(rules if small is None else small)
 
 
 def _levels(rules: DataFrame, low: str, high: str) -> int:

@@ -248,9 +248,7 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_hits"), _distinct_with_null("sensor_id").alias("n_sensors")
     )
     total = F.broadcast(averages.agg(F.count(F.lit(1)).alias("_total")))
-    # One row per rule id at most, and match_rules has already checked the
-    # rule count against the broadcast limit.
-    joined = rules.select("id", "code").join(F.broadcast(hits), "id", "left").crossJoin(total)
+    joined = rules.select("id", "code").join(hits, "id", "left").crossJoin(total)
     return joined.select(
         "id", "code",
         F.coalesce("n_hits", F.lit(0)).cast("bigint").alias("n_hits"),

@@ -71,5 +71,9 @@ def file_records(
 
 
 def table_records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Stream one landed table of a tables folder as a record source."""
-    return file_records(spark, tables_dir, file_glob=f"{name}.parquet")
+    """Stream one landed table of a tables folder, stored as one file or as a folder of files.
+
+    The path is a pattern for the table itself: the source then lists that one file, or all
+    files of that folder. All files present form one micro-batch.
+    """
+    return spark.readStream.schema(settings.RECORD_DDL).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")

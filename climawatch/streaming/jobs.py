@@ -73,24 +73,29 @@ def _readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _drain_to_files(spark: SparkSession, name: str, stream: DataFrame, mode: str = "append",
-                    trigger: str | None = "availableNow") -> DataFrame:
+                    trigger: str | None = "availableNow", location: str | None = None) -> DataFrame:
+    """Process what is there and return all that was ever written.
+
+    ``location`` holds the output and the checkpoint. A run with the location of an earlier
+    one, also in a new process, goes on where that one stopped.
+    """
     runner.use_rocksdb_state(spark)
-    base = new_location(spark, name)
+    base = location or new_location(spark, name)
     with runner.state_partitions(spark):
         query = runner.start_to_files(stream, f"{base}/out", f"{base}/checkpoint", mode=mode, trigger=trigger)
     runner.drain(query)
     return spark.read.schema(stream.schema).parquet(f"{base}/out")
 
 
-def clean_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_readings_stream(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Raw reading records streamed into decoded readings, one row per record."""
-    return _drain_to_files(spark, "clean_readings_stream", pipelines.clean_readings(_readings_stream(spark, tables_dir)))
+    return _drain_to_files(spark, "clean_readings_stream", pipelines.clean_readings(_readings_stream(spark, tables_dir)), location=location)
 
 
-def alerts_append_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alerts_append_stream(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Alert rows of closed windows, appended once each as the watermark passes."""
     rules = landed.alert_rules(spark, tables_dir)
-    return _drain_to_files(spark, "alerts_append_stream", pipelines.alerts(_readings_stream(spark, tables_dir), rules))
+    return _drain_to_files(spark, "alerts_append_stream", pipelines.alerts(_readings_stream(spark, tables_dir), rules), location=location)
 
 
 def rule_pairs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +104,7 @@ def rule_pairs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _drain_to_files(spark, "rule_pairs_stream", pipelines.rule_pairs(_readings_stream(spark, tables_dir), rules))
 
 
-def readings_to_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def readings_to_alerts_stream(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """The main job: readings stream in, keyed JSON alert records out.
 
     Against a broker the same stream goes to ``runner.start_kafka`` with a
@@ -107,14 +112,14 @@ def readings_to_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     rules = landed.alert_rules(spark, tables_dir)
     encoded = pipelines.encoded_alerts(_readings_stream(spark, tables_dir), rules)
-    return _drain_to_files(spark, "readings_to_alerts_stream", encoded)
+    return _drain_to_files(spark, "readings_to_alerts_stream", encoded, location=location)
 
 
-def encoded_alerts_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def encoded_alerts_drain(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Drain the readings backlog present at start into encoded alerts, then stop."""
     rules = landed.alert_rules(spark, tables_dir)
     encoded = pipelines.encoded_alerts(_readings_stream(spark, tables_dir), rules)
-    return _drain_to_files(spark, "encoded_alerts_drain", encoded, trigger="availableNow")
+    return _drain_to_files(spark, "encoded_alerts_drain", encoded, trigger="availableNow", location=location)
 
 
 def periodic_trigger_publish(spark: SparkSession, tables_dir: str,
@@ -137,10 +142,10 @@ def periodic_trigger_publish(spark: SparkSession, tables_dir: str,
     return spark.read.schema(encoded.schema).parquet(f"{base}/out")
 
 
-def alert_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alert_readback(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Consumer of the alerts topic: every record once, key and value left as bytes."""
     stream = streams.table_records(spark, tables_dir, "alert_records")
-    return _drain_to_files(spark, "alert_readback", stream)
+    return _drain_to_files(spark, "alert_readback", stream, location=location)
 
 
 def window_averages_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,18 +209,14 @@ def alert_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.latest_version(spark, table).select(*columns)
 
 
-def land_reading_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the raw readings topic into a table, each record once, bytes untouched."""
-    base = new_location(spark, "land_reading_records")
-    stream = _readings_stream(spark, tables_dir)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        tables.write_batch(dedupe.drop_copies(batch), f"{base}/raw", batch_id)
+def land_reading_records(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Land the raw readings topic into a table, each record once, bytes untouched.
 
-    with runner.state_partitions(spark):
-        query = runner.start_batches(stream, land, f"{base}/checkpoint")
-    runner.drain(query)
-    return tables.read_batches(spark, f"{base}/raw", schema=stream.schema).drop("batch")
+    The records landed so far are kept in the stream's state, by topic, partition and
+    offset, so a copy that arrives in a later micro-batch or run is left out too.
+    """
+    records = _readings_stream(spark, tables_dir).dropDuplicates(["topic", "partition", "offset"])
+    return _drain_to_files(spark, "land_reading_records", records, location=location)
 
 
 def _first_per_key(batch: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from climawatch.functions import encode
 from climawatch.operators import decode, rules as rule_ops, windows
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import tables
+from climawatch.workspace import materialize
 
 AVERAGE_COLUMNS = ["window_start", "window_end", "sensor_id", "t_avg", "h_avg"]
 ALERT_COLUMNS = AVERAGE_COLUMNS + ["code", "message"]
@@ -225,7 +226,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 def sensor_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor: windows evaluated, windows that alerted, alerts and distinct codes."""
-    averages = window_averages(spark, tables_dir)
+    averages = materialize(window_averages(spark, tables_dir))
     alerts = alerts_from_averages(averages, tables.alert_rules(spark, tables_dir))
     per_sensor = averages.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_windows"))
     alerted = alerts.groupBy("sensor_id").agg(
@@ -243,7 +244,7 @@ def sensor_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rule: how many averages it matches, on how many sensors, and the share of all averages."""
     rules = tables.alert_rules(spark, tables_dir)
-    averages = window_averages(spark, tables_dir)
+    averages = materialize(window_averages(spark, tables_dir))
     hits = rule_ops.match_rules(averages, rules).groupBy("id").agg(
         F.count(F.lit(1)).alias("n_hits"), _distinct_with_null("sensor_id").alias("n_sensors")
     )
@@ -262,9 +263,9 @@ STATE_COLUMNS = ["sensor_id", "window_start", "window_end", "t_avg", "h_avg", "c
 
 def latest_state(averages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each sensor's latest window average and the sorted codes that window triggers."""
-    latest = averages.groupBy("sensor_id").agg(
+    latest = materialize(averages.groupBy("sensor_id").agg(
         F.max_by(F.struct("window_start", "window_end", "t_avg", "h_avg"), "window_start").alias("_w")
-    ).select("sensor_id", "_w.*")
+    ).select("sensor_id", "_w.*"))
     matched = rule_ops.match_rules(latest, rules)
     codes = matched.groupBy("sensor_id").agg(F.array_sort(F.collect_set("code")).alias("codes"))
     joined = _null_safe_join(latest, codes, ["sensor_id"], "left")

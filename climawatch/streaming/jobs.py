@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from climawatch import settings
 from climawatch.functions import payload
-from climawatch.operators import dedupe
 from climawatch.operators.rules import match_rules
 from climawatch.operators.decode import decode_readings
 from climawatch.plans.alerting import STATE_COLUMNS, collapse_alert_keys, latest_state
@@ -219,35 +218,36 @@ def land_reading_records(spark: SparkSession, tables_dir: str, location: str | N
     return _drain_to_files(spark, "land_reading_records", records, location=location)
 
 
-def _first_per_key(batch: DataFrame) -> DataFrame:
-    """Within a batch: the smallest (partition, offset) record per key; null keys all pass."""
-    keyed = batch.where(F.col("key").isNotNull())
-    firsts = keyed.groupBy("key").agg(
-        F.min_by(F.struct(*[c for c in batch.columns if c != "key"]), F.struct("partition", "offset")).alias("_r")
-    ).select("key", "_r.*")
-    unkeyed = dedupe.drop_copies(batch.where(F.col("key").isNull()))
-    return firsts.unionByName(unkeyed)
+def _first_per_message(batch: DataFrame) -> DataFrame:
+    """Within a batch: the record with the smallest (partition, offset) of each message."""
+    rest = [c for c in batch.columns if c != "message_id"]
+    return batch.groupBy("message_id").agg(
+        F.min_by(F.struct(*rest), F.struct("partition", "offset")).alias("_r")).select("message_id", "_r.*")
 
 
 def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings deduplicated by message key across the whole stream.
 
-    Keys already emitted are kept in a seen-keys table written per batch
-    under the checkpoint folder, so a restart does not emit them again.
+    A record without a key is a message of its own, known by its place in the topic, so
+    only its exact copies are left out. Messages already emitted are kept in a table written
+    per batch under the checkpoint folder, so a restart does not emit them again.
     """
     base = new_location(spark, "stream_dedupe_readings")
-    stream = _readings_stream(spark, tables_dir).withColumn("key", payload.as_text("key"))
+    key = payload.as_text("key")
+    place = F.concat_ws("/", F.lit("place"), "topic", "partition", "offset")
+    stream = _readings_stream(spark, tables_dir).withColumn("key", key).withColumn(
+        "message_id", F.coalesce(F.concat(F.lit("key/"), "key"), place))
 
     def dedupe_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = _first_per_key(batch)
+        firsts = _first_per_message(batch)
         try:
-            seen = spark.read.parquet(f"{base}/seen").where(F.col("batch") < batch_id).select("key")
-            fresh = firsts.join(seen, "key", "left_anti")
+            seen = spark.read.parquet(f"{base}/seen").where(F.col("batch") < batch_id).select("message_id")
+            fresh = firsts.join(seen, "message_id", "left_anti")
         except AnalysisException:
             fresh = firsts
         fresh = fresh.persist()
-        tables.write_batch(fresh, f"{base}/out", batch_id)
-        tables.write_batch(fresh.where(F.col("key").isNotNull()).select("key"), f"{base}/seen", batch_id)
+        tables.write_batch(fresh.drop("message_id"), f"{base}/out", batch_id)
+        tables.write_batch(fresh.select("message_id"), f"{base}/seen", batch_id)
         fresh.unpersist()
 
     with runner.state_partitions(spark):

@@ -72,8 +72,9 @@ def late_readings(spark: SparkSession, tables_dir: str, block_millis: int | None
     """
     raw = tables.reading_records(spark, tables_dir)
     width = block_millis or replay.block_millis_for(raw)
-    records = dedupe.drop_copies(raw)
-    readings = decode.decode_readings(records, keep=["topic", "partition", "offset", "timestamp"])
+    decoded = decode.decode_readings(raw, keep=["topic", "partition", "offset", "timestamp"])
+    readings = materialize(dedupe.drop_copies(
+        decoded.select("topic", "partition", "offset", "timestamp", "sensor_id", "event_time")))
     marked = replay.with_arrival_watermark(readings, block_millis=width)
     placed = windows.assign_windows(marked)
     dropped = placed.where(F.col("window_end") <= F.col("watermark"))

@@ -53,7 +53,3 @@ MAX_EPOCH_SECOND = 253402300799
 
 # Largest rule table joined by broadcast; larger tables use the bucketed range join.
 MAX_BROADCAST_RULES = 100_000
-
-# Width, in seconds, of the time blocks that split a sensor's history so that
-# ordered scans (runs, smoothing) never put one sensor's whole history in one task.
-SCAN_BLOCK_SECONDS = 60

@@ -17,12 +17,8 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     which would then also do all the JSON decoding before the first shuffle;
     a round-robin exchange of the raw rows lets every core decode.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

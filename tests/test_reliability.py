@@ -75,7 +75,7 @@ def test_table_can_become_empty(spark):
 def test_sessions_count_readings_of_the_same_second(spark):
     times = [0, 0, 0, 10, 10, 200, 200, 210]
     rows = [(1, builders.utc(builders.BASE + t)) for t in times]
-    found = sequences.gap_sessions(spark.createDataFrame(rows, "s int, t timestamp"), "s", "t", 120, block_seconds=7)
+    found = sequences.gap_sessions(spark.createDataFrame(rows, "s int, t timestamp"), "s", "t", 120, pieces=3)
     assert sorted(r.n_readings for r in found.collect()) == [3, 5]
 
 

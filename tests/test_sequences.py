@@ -33,7 +33,7 @@ def _brute(rows):
 
 def test_ewma_matches_sequential_loop_across_blocks(spark):
     rows = _made_up_rows()
-    got = sequences.ewma(_readings(spark, rows), alpha=0.2, block_seconds=7).toPandas()
+    got = sequences.ewma(_readings(spark, rows), alpha=0.2, pieces=7).toPandas()
     want = {}
     for _, g in _brute(rows).groupby("sensor_id"):
         acc = None
@@ -48,7 +48,7 @@ def test_runs_and_sessions_across_blocks(spark):
     rows = _made_up_rows(seed=5)
     readings = _readings(spark, rows)
     runs = sequences.equal_value_runs(readings, "sensor_id", "event_time", ["event_time", "partition", "offset"],
-                                      "temperature", block_seconds=3).toPandas()
+                                      "temperature", pieces=5).toPandas()
     expected_runs = []
     for sid, g in _brute(rows).groupby("sensor_id"):
         temps = list(g.temperature)
@@ -59,7 +59,7 @@ def test_runs_and_sessions_across_blocks(spark):
                 start = i
     assert sorted(runs[["sensor_id", "temperature", "n_readings"]].itertuples(index=False, name=None)) == sorted(expected_runs)
 
-    sessions = sequences.gap_sessions(readings, "sensor_id", "event_time", 120, block_seconds=4).toPandas()
+    sessions = sequences.gap_sessions(readings, "sensor_id", "event_time", 120, pieces=6).toPandas()
     expected = []
     for sid, g in _brute(rows).groupby("sensor_id"):
         ts = list(g.t)

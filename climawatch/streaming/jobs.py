@@ -178,7 +178,7 @@ def window_average_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     with runner.state_partitions(spark):
         query = runner.start_batches(stream, merge, f"{base}/checkpoint", mode="update")
     runner.drain(query)
-    return tables.latest_version(spark, table).select(*pipelines.AVERAGE_COLUMNS)
+    return tables.latest_version(spark, table, ["window_start", "sensor_id"]).select(*pipelines.AVERAGE_COLUMNS)
 
 
 def alert_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def alert_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         query = runner.start_batches(stream, merge, f"{base}/checkpoint", mode="update")
     runner.drain(query)
     columns = ["window_start", "sensor_id", "code", "window_end", "t_avg", "h_avg", "message", "n_rules"]
-    return tables.latest_version(spark, table).select(*columns)
+    return tables.latest_version(spark, table, windows_key).select(*columns)
 
 
 def land_reading_records(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
@@ -323,20 +323,14 @@ def latest_sensor_state_stream(spark: SparkSession, tables_dir: str) -> DataFram
     runner.use_rocksdb_state(spark)
     base = new_location(spark, "latest_sensor_state_stream")
     table = f"{base}/table"
+    newest_by = ("window_start", "batch")
     rules = landed.alert_rules(spark, tables_dir)
     stream = pipelines.window_averages(_readings_stream(spark, tables_dir))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        state = latest_state(batch, rules).withColumn("_new", F.lit(1))
-        previous = tables.latest_version(spark, table, before=batch_id)
-        if previous is not None:
-            state = state.unionByName(previous.withColumn("_new", F.lit(0)))
-        newest = state.groupBy("sensor_id").agg(
-            F.max_by(F.struct(*STATE_COLUMNS[1:]), F.struct("window_start", "_new")).alias("_s")
-        ).select("sensor_id", "_s.*")
-        newest.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        tables.merge_batch(spark, latest_state(batch, rules), table, ["sensor_id"], batch_id, newest_by)
 
     with runner.state_partitions(spark):
         query = runner.start_batches(stream, upsert, f"{base}/checkpoint", mode="update")
     runner.drain(query)
-    return tables.latest_version(spark, table).select(*STATE_COLUMNS)
+    return tables.latest_version(spark, table, ["sensor_id"], newest_by=newest_by).select(*STATE_COLUMNS)

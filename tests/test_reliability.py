@@ -66,10 +66,10 @@ def test_table_can_become_empty(spark):
     rows = spark.createDataFrame([(1, "a")], "k int, v string")
     tables.replace_groups(spark, rows, rows.select("k"), table, ["k"], 0)
     tables.replace_groups(spark, rows.where("false"), rows.select("k"), table, ["k"], 1)
-    newest = tables.latest_version(spark, table)
+    newest = tables.latest_version(spark, table, ["k"])
     assert newest.columns == ["k", "v"]
     assert newest.count() == 0
-    assert tables.latest_version(spark, table, before=1).count() == 1
+    assert tables.latest_version(spark, table, ["k"], before=1).count() == 1
 
 
 def test_sessions_count_readings_of_the_same_second(spark):

@@ -73,6 +73,19 @@ def test_runs_and_sessions_across_blocks(spark):
     assert sorted(sessions[["sensor_id", "n_readings"]].itertuples(index=False, name=None)) == sorted(expected)
 
 
+def test_a_busy_sensor_spreads_over_balanced_pieces(spark):
+    rows = [(1, i // 500, i % 7) for i in range(4000)] + [(2, i, 20) for i in range(200)]
+    readings = _readings(spark, rows)
+    cut = sequences.in_pieces(readings, ["sensor_id", "event_time", "partition", "offset"], 6)
+    sizes = [r["count"] for r in cut.groupBy("_piece").count().collect()]
+    assert len(sizes) == 6
+    assert max(sizes) < 2 * len(rows) / 6
+    runs = sequences.equal_value_runs(readings, "sensor_id", "event_time", ["event_time", "partition", "offset"],
+                                      "temperature", pieces=6)
+    assert runs.where("sensor_id = 1").count() == 4000
+    assert [r.n_readings for r in runs.where("sensor_id = 2").collect()] == [200]
+
+
 def test_sequence_queries_match_duckdb(spark, tiny, odd):
     pairs = [
         (seq_plans.stuck_sensor_runs, seq_plans.STUCK_RUNS_SQL),

@@ -84,8 +84,9 @@ def test_merge_is_idempotent(spark):
     second = spark.createDataFrame([(t, None, 3.0)], schema)
     tables.merge_batch(spark, first, table, ["window_start", "sensor_id"], 0)
     tables.merge_batch(spark, second, table, ["window_start", "sensor_id"], 1)
+
     def rows():
-        got = [tuple(r) for r in tables.latest_version(spark, table).collect()]
+        got = [tuple(r) for r in tables.latest_version(spark, table, ["window_start", "sensor_id"]).collect()]
         return sorted(got, key=lambda r: (r[1] is None, r[1] or 0))
 
     once = rows()
@@ -93,6 +94,29 @@ def test_merge_is_idempotent(spark):
     assert once == rows() == [(t, 1, 1.0), (t, None, 3.0)]
 
 
+def test_batches_write_only_their_changes_between_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 3)
+    table, keys = new_location(spark, "changes"), ["k"]
+    expected = {}
+    for batch in range(8):
+        changed = {batch % 4: batch, 10 + batch: batch}
+        expected |= changed
+        rows = spark.createDataFrame(list(changed.items()), "k int, v int")
+        for _ in range(2):  # the second time as a replay
+            tables.merge_batch(spark, rows, table, keys, batch)
+        assert dict(map(tuple, tables.latest_version(spark, table, keys).collect())) == expected
+    sizes = {r["batch"]: r["count"] for r in spark.read.parquet(table).groupBy("batch").count().collect()}
+    assert sizes == {0: 2, 1: 2, 2: 2, 3: 8, 4: 2, 5: 2, 6: 11, 7: 2}
+
+
+def test_an_older_row_does_not_replace_a_newer_one(spark):
+    table, newest_by = new_location(spark, "newest"), ("t", "batch")
+    for batch, (t, v) in enumerate([(5, "a"), (3, "b"), (5, "c")]):
+        tables.merge_batch(spark, spark.createDataFrame([(1, t, v)], "k int, t int, v string"), table, ["k"], batch, newest_by)
+        row = tables.latest_version(spark, table, ["k"], newest_by=newest_by).first()
+        assert row["v"] == "aac"[batch]
+
+
 def test_topic_option_maps():
     src = streams.kafka_source_options(
         "broker:9092", "sensor-alerts", fail_on_data_loss=False,

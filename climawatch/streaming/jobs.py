@@ -10,7 +10,6 @@ DataFrame. Against a broker, swap ``sources.streams.table_records`` for
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from climawatch import settings
@@ -218,44 +217,34 @@ def land_reading_records(spark: SparkSession, tables_dir: str, location: str | N
     return _drain_to_files(spark, "land_reading_records", records, location=location)
 
 
-def _first_per_message(batch: DataFrame) -> DataFrame:
-    """Within a batch: the record with the smallest (partition, offset) of each message."""
-    rest = [c for c in batch.columns if c != "message_id"]
-    return batch.groupBy("message_id").agg(
-        F.min_by(F.struct(*rest), F.struct("partition", "offset")).alias("_r")).select("message_id", "_r.*")
-
-
-def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedupe_readings(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Readings deduplicated by message key across the whole stream.
 
     A record without a key is a message of its own, known by its place in the topic, so
-    only its exact copies are left out. Messages already emitted are kept in a table written
-    per batch under the checkpoint folder, so a restart does not emit them again.
+    only its exact copies are left out. Of the records of a message in the micro-batch that
+    first brings it, the one with the smallest (partition, offset) is kept. The stream's state
+    holds each message with the time of that micro-batch; in later ones it is not new any more.
     """
-    base = new_location(spark, "stream_dedupe_readings")
-    key = payload.as_text("key")
+    runner.use_rocksdb_state(spark)
+    base = location or new_location(spark, "stream_dedupe_readings")
+    columns = ["key", "topic", "partition", "offset", "event_time", "sensor_id", "temperature", "humidity"]
     place = F.concat_ws("/", F.lit("place"), "topic", "partition", "offset")
-    stream = _readings_stream(spark, tables_dir).withColumn("key", key).withColumn(
-        "message_id", F.coalesce(F.concat(F.lit("key/"), "key"), place))
-
-    def dedupe_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = _first_per_message(batch)
-        try:
-            seen = spark.read.parquet(f"{base}/seen").where(F.col("batch") < batch_id).select("message_id")
-            fresh = firsts.join(seen, "message_id", "left_anti")
-        except AnalysisException:
-            fresh = firsts
-        fresh = fresh.persist()
-        tables.write_batch(fresh.drop("message_id"), f"{base}/out", batch_id)
-        tables.write_batch(fresh.select("message_id"), f"{base}/seen", batch_id)
-        fresh.unpersist()
+    records = _readings_stream(spark, tables_dir).withColumn("key", payload.as_text("key"))
+    readings = decode_readings(records, keep=["key", "topic", "partition", "offset"]).select(
+        *columns, F.coalesce(F.concat(F.lit("key/"), "key"), place).alias("message"),
+        F.current_timestamp().alias("arrived"))
+    first = readings.groupBy("message").agg(
+        F.min("arrived").alias("arrived"),
+        F.min_by(F.struct(*columns), F.struct("arrived", "partition", "offset")).alias("kept"))
+    new = first.where(F.col("arrived") == F.current_timestamp()).select("kept.*")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        tables.write_batch(batch, f"{base}/out", batch_id)
 
     with runner.state_partitions(spark):
-        query = runner.start_batches(stream, dedupe_batch, f"{base}/checkpoint")
+        query = runner.start_batches(new, keep, f"{base}/checkpoint", mode="update")
     runner.drain(query)
-    out = spark.read.parquet(f"{base}/out")
-    decoded = decode_readings(out, keep=["key", "topic", "partition", "offset"])
-    return decoded.select("key", "topic", "partition", "offset", "event_time", "sensor_id", "temperature", "humidity")
+    return tables.read_batches(spark, f"{base}/out", schema=new.schema).select(*columns)
 
 
 class ResumableAlertStream:

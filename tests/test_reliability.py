@@ -61,6 +61,17 @@ def test_copies_in_different_runs_land_once(spark, several_files):
     assert landed.count() == records.select("topic", "partition", "offset").distinct().count()
 
 
+def test_messages_seen_in_earlier_runs_are_not_new(spark, several_files):
+    location, folder = new_location(spark, "seen"), new_location(spark, "retried")
+    records = spark.read.parquet(f"{several_files}/reading_records.parquet")
+    retries = records.withColumn("offset", F.when(F.col("key").isNull(), F.col("offset")).otherwise(F.col("offset") + 10**9))
+    for part in (records, retries):
+        part.write.mode("append").parquet(f"{folder}/reading_records.parquet")
+        found = jobs.stream_dedupe_readings(spark, folder, location=location)
+        assert found.where("offset >= 1000000000").count() == 0
+        assert found.count() == jobs.stream_dedupe_readings(spark, several_files).count() > 0
+
+
 def test_table_can_become_empty(spark):
     table = new_location(spark, "emptied")
     rows = spark.createDataFrame([(1, "a")], "k int, v string")

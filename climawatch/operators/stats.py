@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from climawatch.workspace import materialize
+
 
 def lower_median_summary(
     df: DataFrame, keys: list[str], value: str, late_above: float | None = None, bucket_width: float = 1.0
@@ -18,7 +20,7 @@ def lower_median_summary(
     With ``late_above`` set, ``n_late`` counts values strictly above it.
     """
     counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    counted = counted.withColumn("_bucket", F.floor(F.col(value) / bucket_width))
+    counted = materialize(counted.withColumn("_bucket", F.floor(F.col(value) / bucket_width)))
     late = F.lit(0) if late_above is None else F.when(F.col(value) > late_above, F.col("_c")).otherwise(0)
     buckets = counted.groupBy(*keys, "_bucket").agg(
         F.sum("_c").alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"), F.sum(late).alias("_late"))

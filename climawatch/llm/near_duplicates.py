@@ -149,15 +149,11 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     return filed.repartition("key").sortWithinPartitions("key").mapInArrow(links, "a long, b long")
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Group documents whose fingerprints are linked, directly or through others.
+def grouped(marked: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Add component_id, the smallest doc_id that a row's fingerprint is linked with, directly or through others.
 
-    Takes ``doc_id`` and ``text``. Returns for each row doc_id, fingerprint (long) and
-    component_id, the smallest doc_id of its group. Texts without words share fingerprint 0.
+    ``marked`` has doc_id (of any type with an order) and fingerprint, and is read several times.
     """
-    marked = workspace.materialize(
-        in_small_batches(documents).select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(first.select("fingerprint"), max_distance))
     placed = first.join(roots, first["fingerprint"] == roots["node"], "left").select(
@@ -167,6 +163,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         "doc_id", "fingerprint", "component_id")
 
 
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                          max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Group documents whose fingerprints are linked, directly or through others.
+
+    Takes ``doc_id`` and ``text``. Returns for each row doc_id, fingerprint (long) and
+    component_id, the smallest doc_id of its group. Texts without words share fingerprint 0.
+    """
+    return grouped(workspace.materialize(
+        in_small_batches(documents).select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))),
+        max_distance)
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, with its fingerprint in hexadecimal."""
     groups = near_duplicate_groups(tables.read_table(spark, tables_dir, "documents"))
@@ -174,7 +182,20 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; all columns stay."""
-    groups = near_duplicate_groups(documents)
-    return documents.join(groups.filter("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(
-        documents.columns)
+    """Keep one row of each near-duplicate group, the one with the smallest doc_id; all columns stay.
+
+    Of rows with equal ids the first stays, and a row without an id only if its whole group
+    has none. The rows are written once with their fingerprints and a number each, so that
+    repeated ids don't take each other's texts along.
+    """
+    spark = documents.sparkSession
+    path = workspace.new_location(spark, "fingerprinted")
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    in_small_batches(documents).select(
+        whole, fingerprint(F.col("text")).alias("fingerprint"), F.monotonically_increasing_id().alias("row"),
+    ).write.option("compression", "zstd").parquet(path)
+    stored = spark.read.parquet(path)
+    order = F.struct(F.col("document.doc_id").isNull().alias("no_id"), "document.doc_id", "row")
+    groups = grouped(stored.select(order.alias("doc_id"), "fingerprint"))
+    copies = groups.filter("doc_id > component_id").select("doc_id.row")
+    return stored.join(copies, "row", "left_anti").select("document.*")

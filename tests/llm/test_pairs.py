@@ -120,3 +120,11 @@ def test_stages_keep_clashing_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4]
     items = spark.createDataFrame([(1, "c d")], "item_id long, text string")
     assert sorted(r.doc_id for r in contamination.without_benchmark(frame, items).collect()) == [0, 1, 4]
+
+
+def test_repeated_and_missing_ids_keep_one_row_of_each_text(spark):
+    texts = {"one": "a b c d e f", "two": "g h i j k l", "three": "m n o p q r"}
+    rows = [(1, "one"), (1, "one"), (1, "two"), (None, "one"), (None, "three"), (None, "three"), (2, "two")]
+    frame = spark.createDataFrame([(i, texts[t]) for i, t in rows], "doc_id long, text string")
+    kept = near_duplicates.one_of_each_group(frame).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(texts["one"], 1), (texts["two"], 1), (texts["three"], None)]

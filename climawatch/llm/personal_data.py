@@ -20,6 +20,7 @@ A null or empty text has no spans. Spans of different kinds may overlap;
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +62,8 @@ N_BASE = 4
 THRESHOLD = 0.7
 #: So many code points before a match are searched for context words.
 CONTEXT_CHARS = 40
+#: Arrays are folded in blocks of so many elements.
+BLOCK = 256
 
 
 def _digits(text: Column) -> Column:
@@ -106,25 +109,52 @@ def _confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """Cut an array into arrays of BLOCK elements, at least one."""
+    return F.transform(F.sequence(F.lit(0), ((F.size(values) - 1) / BLOCK).cast("int")),
+                       lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array what ``combine`` makes of 0 and all numbers before it.
+
+    An array that grows in a fold is copied for each element, so that is done by blocks.
+    """
+
+    def before(part: Column, first: Column) -> Column:
+        start = F.struct(first.alias("at"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(part, start, lambda done, n: F.struct(
+            combine(done["at"], n).alias("at"), F.concat(done["before"], F.array(done["at"])).alias("before"),
+        ), lambda done: done["before"])
+
+    def by_block(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda part: F.aggregate(part, F.lit(0), combine))
+        return F.flatten(F.zip_with(blocks, before(totals, F.lit(0)), before))
+
+    return _bound(numbers, lambda known: _bound(_blocks(known), by_block))
+
+
 def _placed(kind: Kind, rank: int, matches: Column, gaps: Column) -> Column:
     """Give each match its place: the lengths of all gaps and matches before it, summed up."""
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        stop = start + F.length(pair["found"])
+    def span(pair: Column, at: Column) -> Column:
+        start = at + F.length(pair["gap"])
         near = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS)))
         score = F.lit(kind.score) + F.when(near.rlike(kind.context), kind.context_score).otherwise(0.0)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"),
-                        F.lit(kind.name).alias("kind"), score.alias("score"))
-        keep = pair["found"].isNotNull() & _confirmed(kind.name, pair["found"]) & (score >= THRESHOLD)
-        return F.struct(
-            F.coalesce(stop, start).alias("at"),
-            F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"),
-        )
+        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(pair["found"])).alias("stop"),
+                         F.lit(kind.name).alias("kind"), score.alias("score"))
+        return F.when(pair["found"].isNotNull() & _confirmed(kind.name, pair["found"]) & (score >= THRESHOLD), found)
+
+    def spans(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["found"]), F.lit(0)))
+        return F.filter(F.zip_with(pairs, running(lengths, lambda x, y: x + y), span), lambda s: s.isNotNull())
 
-    pairs = F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("found")))
-    start = F.struct(F.lit(0).alias("at"), F.from_json(F.lit("[]"), SPANS_TYPE).alias("spans"))
-    return F.aggregate(pairs, start, step, lambda done: done["spans"])
+    return _bound(F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("found"))), spans)
 
 
 def with_personal_data(texts: DataFrame, column: str = "text", spans: str = "spans") -> DataFrame:
@@ -155,19 +185,18 @@ def with_personal_data(texts: DataFrame, column: str = "text", spans: str = "spa
 def redacted(text: Column, spans: Column) -> Column:
     """Replace what the sorted spans cover by placeholders such as ``[EMAIL]``; overlapping spans get one."""
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substr(text, done["at"] + 1, span["start"] - done["at"])
-        more = F.array(gap, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return F.struct(
-            F.greatest(done["at"], span["stop"]).alias("at"),
-            F.when(span["start"] >= done["at"], F.concat(done["parts"], more)).otherwise(done["parts"]).alias("parts"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = F.aggregate(
-        spans, start, step,
-        lambda done: F.array_join(F.concat(done["parts"], F.array(F.substr(text, done["at"] + 1))), ""),
-    )
+    def replaced(part: Column) -> Column:
+        """The text from the end of what is covered before a block of spans to the end of the block's last gap."""
+        first = part[0]["at"]
+        return _bound(F.substr(text, first + 1, F.element_at(part, -1)["start"] - first), lambda cut: F.array_join(
+            F.transform(part, lambda s: F.concat(
+                F.substr(cut, s["at"] - first + 1, s["start"] - s["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))), ""))
+
+    covered = running(F.transform(spans, lambda s: s["stop"]), lambda x, y: F.greatest(x, y))
+    placed = F.zip_with(spans, covered, lambda s, at: F.struct(at.alias("at"), s["start"].alias("start"), s["kind"].alias("kind")))
+    apart = F.filter(placed, lambda s: s["start"] >= s["at"])
+    end = F.array_max(F.transform(spans, lambda s: s["stop"]))
+    whole = F.concat(F.array_join(F.transform(_bound(apart, _blocks), replaced), ""), F.substr(text, end + 1))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 

@@ -51,6 +51,14 @@ def test_personal_data_is_replaced(spark):
     assert found == {1: "card [CARD] now", 2: "IBAN [IBAN].", 3: 'token = "[SECRET]"', 4: "9a" * 20, 5: None}
 
 
+def test_texts_with_very_many_spans(spark):
+    addresses = [f"10.{i % 256}.{i // 256}.7" for i in range(30_000)]  # made-up log lines
+    frame = spark.createDataFrame([document(1, "é ".join(addresses))], "doc_id long, text string, lang string, source string, n_chars long")
+    found = personal_data.with_personal_data(frame).first()
+    assert [(s.kind, s.start, s.stop) for s in found.spans] == _base_spans(found.text)
+    assert personal_data.without_personal_data(frame).first().text == "é ".join(["[IP]"] * len(addresses))
+
+
 def test_page_text_and_template(spark, write_tables):
     # Made-up pages of one site: the box and the plain paragraph around the text are on all of them.
     page = ("<body><div class=x>Our site</div><p>Welcome<main><h1>T{0} &amp; u</h1><p>a<b>b</b>\n c<br>d{0}"

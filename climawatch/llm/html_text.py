@@ -8,7 +8,8 @@
    like, and takes the text blocks of the article.
 
 Paragraphs and headings inside an article are never taken for a template: an
-article may be published on many pages.
+article may be published on many pages. Whatever encloses the page's article or
+main element is no menu or form, even if its tag or class says so.
 """
 
 from __future__ import annotations
@@ -55,32 +56,79 @@ OUTSIDE_NAMES = frozenset(
     "nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored "
     "subscribe widget".split())
 
+#: Names of elements that hold readers' comments, which may be articles too. "has-comments" is none.
+COMMENTS = re.compile(r"(?:^|\s)comment")
+
+
+def _names(attributes: str) -> str:
+    """Class, id and role in lower case."""
+    return " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)).lower()
+
 
 def _is_outside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in OUTSIDE or tag == "header" and not in_article:
         return True
     if tag in ("article", "main", "body", "html") or not attributes:
         return False
-    names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)).lower()
-    return not OUTSIDE_NAMES.isdisjoint(WORD.findall(names))
+    return not OUTSIDE_NAMES.isdisjoint(WORD.findall(_names(attributes)))
 
 
 class _Open:
-    """An element that has begun: what it holds so far."""
+    """An element that has begun: what it holds so far.
 
-    __slots__ = ("article", "content", "first_block", "outside", "tag")
+    ``outside`` counts the elements that are no part of the text among it and those around it.
+    """
+
+    __slots__ = ("article", "attributes", "content", "first_block", "is_outside", "outside", "parent", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: _Open | None, first_block: int):
-        self.tag, self.first_block = tag, first_block
+        self.tag, self.attributes, self.parent, self.first_block = tag, attributes, parent, first_block
         self.article = parent.article if parent else 0
         if tag == "article":
             self.article = 2
         elif tag == "main":
             self.article = max(1, self.article)
-        self.outside = bool(parent and parent.outside) or _is_outside(tag, attributes, self.article == 2)
+        self.is_outside = _is_outside(tag, attributes, self.article == 2)
+        self.outside = (parent.outside if parent else 0) + self.is_outside
         self.content = [tag.encode(), attributes.encode("utf-8", "surrogatepass")]
 
 
+def _take_in(inner: set[_Open], elements: list[_Open]) -> None:
+    """Count what encloses the inner elements as part of the text. Elements are in the order in which they begin."""
+    for element in reversed(elements):
+        if element in inner and element.parent:
+            element.parent.is_outside = False
+            inner.add(element.parent)
+    for element in elements:
+        element.outside = (element.parent.outside if element.parent else 0) + element.is_outside
+
+
+def _wrapped_article(elements: list[_Open], blocks: list[tuple[_Open, str]]) -> _Open | None:
+    """The page's article if it lies in an element that seems to be no part of the text.
+
+    That is the longest of the least enclosed articles, if it is longer than the text outside such
+    elements. Teasers and comments may be articles too; they are shorter, or named as comments.
+    """
+    seen = [(element.article, len(text)) for element, text in blocks if not element.outside]
+    best = max((article for article, _ in seen), default=0)
+    if best == 2:
+        return None
+    owners: dict[_Open, _Open | None] = {}
+    comments: set[_Open] = set()
+    for element in elements:
+        owners[element] = element if element.tag == "article" else owners.get(element.parent)
+        if element.parent in comments or (element.is_outside or element.tag == "article") and COMMENTS.search(
+                _names(element.attributes)):
+            comments.add(element)
+    sizes: dict[_Open, int] = {}
+    for element, text in blocks:
+        owner = owners[element]
+        if owner and owner not in comments and element.outside == owner.outside:
+            sizes[owner] = sizes.get(owner, 0) + len(text)
+    found = min(sizes, key=lambda a: (a.outside, -sizes[a]), default=None)
+    return found if found and sizes[found] > sum(n for article, n in seen if article == best) else None
+
+
 def read_page(page: str | None, is_template: Callable[[int], bool] = lambda digest: False) -> tuple[str, list[int]]:
     """The page's main text, and the hashes of those of its elements that may be part of a template.
 
@@ -88,15 +136,16 @@ def read_page(page: str | None, is_template: Callable[[int], bool] = lambda dige
     Subtrees for which ``is_template`` is true are left out.
     """
     page = page or ""
-    blocks: list[tuple[int, str]] = []
-    digests: list[int] = []
+    blocks: list[tuple[_Open, str]] = []
+    closed: list[tuple[int, _Open, int]] = []  # digest, element and number of blocks at its end
     stack = [_Open("html", "", None, 0)]
+    elements = stack.copy()
     text: list[str] = []
 
     def end_block() -> None:
         if text:
-            if (whole := " ".join("".join(text).split())) and not stack[-1].outside:
-                blocks.append((stack[-1].article, whole))
+            if whole := " ".join("".join(text).split()):
+                blocks.append((stack[-1], whole))
             text.clear()
 
     def close(depth: int) -> None:
@@ -108,11 +157,9 @@ def read_page(page: str | None, is_template: Callable[[int], bool] = lambda dige
             stack.pop()
             digest = xxhash.xxh64_intdigest(b"\0".join(top.content)) >> 1
             stack[-1].content.append(digest.to_bytes(8, "little"))
-            if top.tag in BLOCKS and top.tag not in ("article", "main", "body", "html") and not (
-                    top.article == 2 and not top.outside and top.tag in TEXT_BLOCKS):
-                digests.append(digest)
-                if is_template(digest):
-                    del blocks[top.first_block:]
+            top.content.clear()
+            if top.tag in BLOCKS and top.tag not in ("article", "main", "body", "html"):
+                closed.append((digest, top, len(blocks)))
 
     def add(raw: str) -> None:
         if raw:
@@ -149,11 +196,29 @@ def read_page(page: str | None, is_template: Callable[[int], bool] = lambda dige
             text.append(" ")
         elif tag not in VOID and not (tag in ("html", "body") and any(o.tag == tag for o in stack[1:])):
             stack.append(_Open(tag, found[3], stack[-1], len(blocks)))
+            elements.append(stack[-1])
     add(page[at:])
     close(1)
     end_block()
-    best = max((article for article, _ in blocks), default=0)
-    return "\n".join(block for article, block in blocks if article == best), digests
+    if any(e.article and e.outside for e in elements):
+        _take_in({e for e in elements if e.tag == "main"}, elements)
+        if article := _wrapped_article(elements, blocks):
+            _take_in({article}, elements)
+    digests: list[int] = []
+    template_ends: dict[int, int] = {}  # by first block; an element ends after those that it holds
+    for digest, element, end in closed:
+        if not (element.article == 2 and not element.outside and element.tag in TEXT_BLOCKS):
+            digests.append(digest)
+            if is_template(digest):
+                template_ends[element.first_block] = end
+    kept: list[tuple[int, str]] = []
+    after = 0
+    for number, (element, whole) in enumerate(blocks):
+        after = max(after, template_ends.get(number, 0))
+        if number >= after and not element.outside:
+            kept.append((element.article, whole))
+    best = max((article for article, _ in kept), default=0)
+    return "\n".join(whole for article, whole in kept if article == best), digests
 
 
 def page_host(url: Column) -> Column:

@@ -68,6 +68,18 @@ def test_page_text_and_template(spark, write_tables):
     assert found == {i: f"T{i} & u\nab c d{i}" for i in range(8)} | {90: "", 91: "a\nb"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div>Our site</div><div class='content has-sidebar'><article><h1>T</h1><p>Long text</article><div class=sidebar>s</div>"
+     "<div class=comments><article>a comment longer than the text</article></div></div>", "T\nLong text"),
+    ("<form><nav>n</nav><main><p>text<div class=comments>c</div></main><p>x</form>", "text"),
+    ("<main><h1>Top</h1><div class=has-sidebar><article><p>long text</article></div></main>", "long text"),
+    ("<main><p>text<section class=comments><article>a longer comment</article></section></main>", "text"),
+    ("<p>text is here</p><aside><article>teaser</article></aside>", "text is here"),
+])
+def test_wrappers_of_the_article_are_no_menus(page, text):
+    assert html_text.read_page(page)[0] == text  # made-up pages
+
+
 def test_packed_tokens_are_those_of_the_texts(spark, write_tables):
     rng = random.Random(4)
     texts = ["".join(rng.choice(["the", " ", "a", "\n", "é", " cat", "1", "'s"]) for _ in range(rng.randint(0, 3000)))

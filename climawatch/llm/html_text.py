@@ -2,7 +2,7 @@
 
 1. Every element of a page is hashed with all it contains.
 2. Spark counts on how many pages of a host each hash occurs. Subtrees found on
-   many of them are the site's template.
+   several of them are the site's template, however large the site is.
 3. A second pass over the page deletes those subtrees, and elements whose tag or
    class says that they are menus, adverts, notices, forms, comments and the
    like, and takes the text blocks of the article.
@@ -27,8 +27,8 @@ from climawatch import workspace
 from climawatch.llm.batches import in_small_batches
 from climawatch.sources import tables
 
-#: A subtree is part of the template if it is on at least so many pages of its host, and on this share of them.
-LEAST_PAGES, LEAST_SHARE = 5, 0.1
+#: A subtree is part of the template if it is on at least so many pages of its host.
+LEAST_PAGES = 5
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+[^>]*+)>|<[!?/][^>]*>", re.S)
@@ -226,24 +226,24 @@ def page_host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """For each host the hashes of the subtrees that recur on many of its pages.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """For each page that has some, the hashes of its subtrees that recur on its host.
 
-    Takes ``host`` and ``html``. A page has few subtrees and each hash here is on a tenth of
-    the host's pages at least, so a host's list stays short however many pages it has.
+    Takes ``page`` (a key), ``host`` and ``html``. A page's list holds nothing but its own
+    subtrees, so it stays short however many recur on the host.
     """
 
     @F.arrow_udf("array<long>")
     def subtrees(pages: pa.Array) -> pa.Array:
         return pa.array([sorted(set(read_page(p.as_py())[1])) for p in pages], pa.list_(pa.int64()))
 
-    # 0 stands for the page itself, so that one pass gives the host's number of pages too
-    found = pages.select("host", F.explode(F.concat(F.array(F.lit(0).cast("long")), subtrees("html"))).alias("subtree"))
-    counts = found.groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    counts = workspace.materialize(counts.filter(F.col("n") >= LEAST_PAGES))
-    sizes = counts.filter("subtree = 0").select("host", F.col("n").alias("pages"))
-    common = counts.filter("subtree <> 0").join(sizes, "host").filter(F.col("n") >= LEAST_SHARE * F.col("pages"))
-    return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    parsed = workspace.materialize(pages.select("page", "host", subtrees("html").alias("subtrees")))
+    found = parsed.select("page", "host", F.explode("subtrees").alias("subtree"))
+    # Written as a table, so that the join can split a subtree that is on very many pages over several tasks
+    path = workspace.new_location(pages.sparkSession, "recurring")
+    found.groupBy("host", "subtree").count().filter(F.col("count") >= LEAST_PAGES).drop("count").write.parquet(path)
+    recurring = pages.sparkSession.read.parquet(path)
+    return found.join(recurring, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -251,8 +251,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Pages without a host are read without a template.
     """
-    located = in_small_batches(pages).select("page_id", "url", "html", page_host(F.col("url")).alias("host"))
-    templates = site_templates(located.filter("host <> ''"))
+    located = in_small_batches(pages).select("page_id", "url", "html", page_host(F.col("url")).alias("host"),
+                                             F.xxhash64("page_id", "url", "html").alias("page"))
+    templates = page_templates(located.filter("host <> ''"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,7 +263,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 texts.append(read_page(page.as_py(), known.__contains__)[0])
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
-    return located.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    return located.join(templates, "page", "left").select("page_id", "url", "html", "template").mapInArrow(
         read, "page_id long, url string, text string")
 
 

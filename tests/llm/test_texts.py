@@ -68,6 +68,13 @@ def test_page_text_and_template(spark, write_tables):
     assert found == {i: f"T{i} & u\nab c d{i}" for i in range(8)} | {90: "", 91: "a\nb"}
 
 
+def test_boxes_of_a_large_site(spark, write_tables):
+    # Made-up pages of one site: each section of five pages has its own box.
+    rows = [(i, "https://x.example/p", f"<div>Section {i // 5}</div><p>text {i}") for i in range(100)]
+    found = {r.page_id: r.text for r in html_text.page_texts(spark, write_tables(pages=rows)).collect()}
+    assert found == {i: f"text {i}" for i in range(100)}
+
+
 @pytest.mark.parametrize("page, text", [
     ("<div>Our site</div><div class='content has-sidebar'><article><h1>T</h1><p>Long text</article><div class=sidebar>s</div>"
      "<div class=comments><article>a comment longer than the text</article></div></div>", "T\nLong text"),

@@ -11,7 +11,7 @@ Kinds and what confirms them:
 * ``ip``     four parts of at most 255
 * ``card``   12 to 19 digits that pass the Luhn check
 * ``phone``  ``+`` and 9 to 15 digits
-* ``iban``   account numbers whose remainder modulo 97 is 1
+* ``iban``   account numbers of their country's length whose remainder modulo 97 is 1
 * ``secret`` 32 or more letters and digits, only next to a word such as "token"
 
 A null or empty text has no spans. Spans of different kinds may overlap;
@@ -37,6 +37,8 @@ class Kind:
 
     ``needs``: text without it has no match. ``context``: words whose presence shortly
     before a match adds ``context_score`` to ``score``. Spans under the threshold are dropped.
+    ``looks_ahead``: the pattern takes only so many code points, and its first group holds
+    them and what follows, in which the span may end earlier.
     """
 
     name: str
@@ -45,6 +47,7 @@ class Kind:
     context: str
     needs: str = ""
     context_score: float = 0.2
+    looks_ahead: int = 0
 
 
 KINDS = (
@@ -53,10 +56,18 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.7, "address|host|server|login", needs="."),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", 0.8, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, "phone|tel|call|fax|mobile", needs="+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.8, "iban|account|bank"),
+    Kind("iban", r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+[A-Za-z0-9]?))[A-Z]{2}[0-9]{2}",
+         0.8, "iban|account|bank", looks_ahead=4),
     Kind("secret", r"(?<![A-Za-z0-9])[A-Za-z0-9]{32,}+", 0.4, "token|secret|password|passwd|api.?key|credential",
          context_score=0.5),
 )
+#: Letters and digits of an account number in each country.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 #: The first so many kinds are reported whatever their context.
 N_BASE = 4
 THRESHOLD = 0.7
@@ -92,6 +103,23 @@ def passes_mod97(account: Column) -> Column:
     return F.aggregate(turned, F.lit(0), step) == 1
 
 
+def account_number(found: Column) -> Column:
+    """The account number at the beginning of a text, null if there is none.
+
+    It ends at a space or with the text. Where the country doesn't fix its length, the longest counts.
+    """
+    lengths = F.create_map(*[F.lit(x) for pair in ACCOUNT_LENGTHS.items() for x in pair])
+
+    def is_account(start: Column) -> Column:
+        length = F.length(F.replace(start, F.lit(" "), F.lit("")))
+        fixed = F.try_element_at(lengths, F.substring(start, 1, 2))
+        return length.between(15, 34) & (length == F.coalesce(fixed, length)) & ~start.rlike("[a-z]") & passes_mod97(start)
+
+    starts = _bound(F.split(found, " "), lambda words: F.transform(
+        F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, F.lit(1), n), " ")))
+    return F.try_element_at(F.filter(starts, is_account), F.lit(-1))
+
+
 def _confirmed(kind: str, found: Column) -> Column:
     """Whether a match of the kind's pattern is what it looks like."""
     if kind == "ip":
@@ -102,8 +130,6 @@ def _confirmed(kind: str, found: Column) -> Column:
         return F.length(digits).between(12, 19) & passes_luhn(digits)
     if kind == "phone":
         return F.length(_digits(found)).between(9, 15)
-    if kind == "iban":
-        return F.length(F.replace(found, F.lit(" "), F.lit(""))).between(15, 34) & passes_mod97(found)
     if kind == "secret":
         return found.rlike("[0-9]") & found.rlike("[A-Za-z]")
     return F.lit(True)
@@ -142,19 +168,26 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 def _placed(kind: Kind, rank: int, matches: Column, gaps: Column) -> Column:
     """Give each match its place: the lengths of all gaps and matches before it, summed up."""
 
+    def taken(found: Column) -> Column:
+        return F.when(found.isNotNull(), F.lit(kind.looks_ahead) if kind.looks_ahead else F.length(found)).otherwise(0)
+
     def span(pair: Column, at: Column) -> Column:
         start = at + F.length(pair["gap"])
         near = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS)))
         score = F.lit(kind.score) + F.when(near.rlike(kind.context), kind.context_score).otherwise(0.0)
-        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(pair["found"])).alias("stop"),
+        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(pair["whole"])).alias("stop"),
                          F.lit(kind.name).alias("kind"), score.alias("score"))
-        return F.when(pair["found"].isNotNull() & _confirmed(kind.name, pair["found"]) & (score >= THRESHOLD), found)
+        return F.when(pair["whole"].isNotNull() & _confirmed(kind.name, pair["whole"]) & (score >= THRESHOLD), found)
 
     def spans(pairs: Column) -> Column:
-        lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["found"]), F.lit(0)))
+        lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + taken(p["found"]))
         return F.filter(F.zip_with(pairs, running(lengths, lambda x, y: x + y), span), lambda s: s.isNotNull())
 
-    return _bound(F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("found"))), spans)
+    def whole(found: Column) -> Column:
+        return F.when(found.isNotNull(), account_number(found)) if kind.name == "iban" else found
+
+    return _bound(F.zip_with(gaps, matches, lambda g, m: F.struct(
+        g.alias("gap"), m.alias("found"), whole(m).alias("whole"))), spans)
 
 
 def with_personal_data(texts: DataFrame, column: str = "text", spans: str = "spans") -> DataFrame:
@@ -167,7 +200,7 @@ def with_personal_data(texts: DataFrame, column: str = "text", spans: str = "spa
     names = {k.name: (f"{spans}__{k.name}_matches", f"{spans}__{k.name}_gaps") for k in KINDS}
     found = {}
     for k in KINDS:
-        matches = F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0))
+        matches = F.regexp_extract_all(text, F.lit(k.pattern), F.lit(int(k.looks_ahead > 0)))
         found[k.name] = F.when(F.contains(text, F.lit(k.needs)), matches) if k.needs else matches
     matched = texts.select(*own, *[found[k].alias(m) for k, (m, _) in names.items()])
     cut = matched.select(

@@ -51,6 +51,22 @@ def test_personal_data_is_replaced(spark):
     assert found == {1: "card [CARD] now", 2: "IBAN [IBAN].", 3: 'token = "[SECRET]"', 4: "9a" * 20, 5: None}
 
 
+def test_account_numbers_end_where_they_end(spark):
+    # Documentation account numbers in made-up sentences.
+    texts = {
+        "DE89370400440532013000 Please pay": "[IBAN] Please pay", "DE89370400440532013000 BIC COBADEFF": "[IBAN] BIC COBADEFF",
+        "to DE89 3704 0044 0532 0130 00 12 EUR": "to [IBAN] 12 EUR", "GB29 NWBK 6016 1331 9268 19 A": "[IBAN] A",
+        "NR12 INVOICE 2024 GB29NWBK60161331926819 I": "NR12 INVOICE 2024 [IBAN] I",
+        "DE89370400440532013000 GB29NWBK60161331926819": "[IBAN] [IBAN]",
+        "DE89370400440532013000x": "DE89370400440532013000x", "DE88370400440532013000 BIC": "DE88370400440532013000 BIC",
+        "MT84MALT011000012345MTLCAST001S Is": "[IBAN] Is",
+    }
+    frame = spark.createDataFrame([document(i, t) for i, t in enumerate(texts)],
+                                  "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.text for r in personal_data.without_personal_data(frame).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_texts_with_very_many_spans(spark):
     addresses = [f"10.{i % 256}.{i // 256}.7" for i in range(30_000)]  # made-up log lines
     frame = spark.createDataFrame([document(1, "é ".join(addresses))], "doc_id long, text string, lang string, source string, n_chars long")

@@ -4,18 +4,23 @@ The vocabulary's split pattern never joins a word with what comes before a
 single space. So each distinct word is encoded once, and a text's ids are those
 of its words in order. Texts with a space next to other white space are encoded
 whole.
+
+The vocabulary's JSON file may add tokens such as an end-of-text mark, which
+count wherever a text has them. Texts with one are encoded by that file.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import tokenizers
 
 from climawatch.llm import text_hashing
 
@@ -35,17 +40,29 @@ def vocabulary_path() -> str:
 
 
 class WordEncoder:
+    """Encodes by a rank file, and by the JSON file of the same name beside it where a text has one of its added tokens."""
+
     def __init__(self, path: str):
+        self.json_path = f"{os.path.splitext(path)[0]}.json"
+        with open(self.json_path, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.added_tokens = list(added)
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
-        if max(ranks.values()) > np.iinfo(STORED).max:
+        if max([*ranks.values(), *added.values()]) > np.iinfo(STORED).max:
             raise ValueError(f"{path} has ids over {np.iinfo(STORED).max}")
         self.encoding = tiktoken.Encoding(
             os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.begins_word = np.zeros(max(ranks.values()) + 1, bool)
         self.begins_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
+    @cached_property
+    def tokenizer(self) -> tokenizers.Tokenizer:
+        return tokenizers.Tokenizer.from_file(self.json_path)
+
     def whole(self, text: str) -> bytes:
+        if any(token in text for token in self.added_tokens):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, STORED).tobytes()
         return np.array(self.encoding.encode_ordinary(text), STORED).tobytes()
 
     def _by_word(self, texts: pa.Array) -> list[bytes] | None:
@@ -76,6 +93,8 @@ class WordEncoder:
         for first, last in text_hashing.steps(offsets, STEP_BYTES):
             part = texts.slice(first, last - first)
             whole = pc.match_substring_regex(part, NOT_BY_WORD)
+            for token in self.added_tokens:
+                whole = pc.or_(whole, pc.match_substring(part, token))
             plain = part.filter(pc.invert(whole))
             encoded = iter((self._by_word(plain) if len(plain) else None) or [self.whole(t) for t in plain.to_pylist()])
             found.extend(self.whole(part[i].as_py()) if own else next(encoded) for i, own in enumerate(whole.to_pylist()))

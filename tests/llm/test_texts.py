@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from climawatch.llm import (
@@ -120,6 +122,15 @@ def test_packed_tokens_are_those_of_the_texts(spark, write_tables):
     assert all(size <= 2048 and size & (size - 1) == 0 for size in filled.values())
 
 
+def test_added_tokens_count_in_texts():
+    path = tokens.vocabulary_path()
+    whole = tokenizers.Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    texts = ["a <|endoftext|> b", "a<|endoftext|>", "a  b <|endoftext|>\n<|endoftext|> c", "a <|endoftext| > b", "a b"]
+    found = [np.frombuffer(ids, tokens.STORED).tolist() for ids in tokens.encoder(path).encode(pa.array(texts))]
+    assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert found[0] == [64, 220, 50256, 275]
+
+
 def test_hilbert_neighbours_touch():
     grid = np.array([[a, b, c] for a in range(8) for b in range(8) for c in range(8)])
     keys = packing.hilbert_keys(grid, bits=3)

@@ -4,7 +4,8 @@
    many endings, which occur almost only in toxic texts.
 2. The lexicon is a trie. Levenshtein automata intersected with it give one
    transition table that accepts every entry and every word one edit away.
-   The table runs over all words of a batch at once.
+   The table runs over all words of a batch at once. Edits of a word's first
+   letter count apart, as they often give another ordinary word.
 3. A match counts less inside quotation marks or beside reporting words, and
    more where someone is addressed. The document's sums of such scores give
    its probability.
@@ -114,7 +115,8 @@ def _closed(toxic: dict[str, int]) -> list[str]:
 class Matcher:
     """Finds lexicon entries among words, with at most one letter inserted, left out or replaced.
 
-    ``accepts`` gives 0 for no match, 1 for a match with one edit and 2 for an exact match.
+    ``accepts`` gives 0 for no match, 1 for a match with one edit, 2 for an exact match and 3
+    for a match with another, no or one more first letter.
     """
 
     lexicon: list[str]
@@ -143,14 +145,15 @@ class Matcher:
                 node = children[node][letter]
             ends[node] = ends.get(node, False) or not entry.endswith(WORD_END)  # whether any ending may follow
         stem = -1  # a stem has been read: the rest of the word is free
+        inner, first = 1, 2  # where the edit was
 
         def closed(pairs: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
             """Add what leaving out a letter reaches, and drop what an equal node with fewer edits covers."""
-            pairs |= {(child, 1) for node, edits in pairs if not edits and node != stem and node
+            pairs |= {(child, inner if node else first) for node, edits in pairs if not edits and node != stem
                       for child in children[node].values()}
             pairs |= {(stem, edits) for node, edits in pairs
                       if ends.get(node) and (not edits or depth[node] >= SHORTEST_MISSPELLED)}
-            return frozenset(p for p in pairs if not (p[1] and (p[0], 0) in pairs))
+            return frozenset(p for p in pairs if not any((p[0], fewer) in pairs for fewer in range(p[1])))
 
         def follow(state: frozenset[tuple[int, int]], letter: str | None) -> frozenset[tuple[int, int]]:
             reached = set()
@@ -160,9 +163,9 @@ class Matcher:
                     continue
                 if letter in children[node]:
                     reached.add((children[node][letter], edits))
-                if not edits and node:  # misspelled words keep their first letter
-                    reached.add((node, 1))
-                    reached |= {(child, 1) for child in children[node].values()}
+                if not edits:
+                    reached.add((node, inner if node else first))
+                    reached |= {(child, inner if node else first) for child in children[node].values()}
             return closed(reached)
 
         start = closed({(0, 0)})
@@ -178,8 +181,9 @@ class Matcher:
             rows.append(row)
 
         def accepted(state: frozenset[tuple[int, int]]) -> int:
-            return max((2 - edits for node, edits in state if node == stem or node in ends and (
-                not edits or depth[node] >= SHORTEST_MISSPELLED)), default=0)
+            found = [edits for node, edits in state if node == stem or node in ends and (
+                not edits or depth[node] >= SHORTEST_MISSPELLED)]
+            return {0: 2, inner: 1, first: 3}[min(found)] if found else 0
 
         return np.array(rows, np.int32), np.array([accepted(s) for s in queue], np.int8)
 
@@ -239,8 +243,12 @@ class ToxicityModel:
 
 
 def evidence(texts: pa.Array, matcher: Matcher) -> np.ndarray:
-    """For each text the logs of its scores: distinct exact matches, all exact matches, distinct misspelled ones."""
-    out = np.zeros((len(texts), 3))
+    """For each text the logs of its scores.
+
+    They are those of distinct exact matches, of all exact matches, of distinct misspelled
+    ones, and of distinct ones whose first letter is misspelled.
+    """
+    out = np.zeros((len(texts), 4))
     _, offsets = text_hashing.utf8(texts)
     lower = pc.utf8_lower(pc.fill_null(texts, ""))
     for first, last in text_hashing.steps(offsets):
@@ -258,10 +266,16 @@ def evidence(texts: pa.Array, matcher: Matcher) -> np.ndarray:
             if how == 2:
                 out[first + text, 1] += weight
         for (text, _, how), weight in best.items():
-            out[first + text, 0 if how == 2 else 2] += weight
+            out[first + text, {2: 0, 1: 2, 3: 3}[how]] += weight
     return np.log1p(out)
 
 
+def fit_weights(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights of the evidence. Misspelled first letters may count for nothing, but never excuse a text."""
+    weights = labelled.fit_logistic(values, labels)
+    return weights if weights[3] >= 0 else np.insert(labelled.fit_logistic(values[:, :3], labels), 3, 0.0)
+
+
 def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     """Fit to the columns ``text`` and ``label`` (1 toxic, 0 not) of a bounded number of examples.
 
@@ -272,12 +286,12 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
             values = evidence(batch["text"], matcher)
-            yield pa.record_batch({"label": batch["label"], **{n: pa.array(values[:, i]) for i, n in enumerate("abc")}})
+            yield pa.record_batch({"label": batch["label"], **{n: pa.array(values[:, i]) for i, n in enumerate("abcd")}})
 
-    rows = examples.select("text", "label").mapInArrow(measured, "label int, a double, b double, c double").toArrow()
+    rows = examples.select("text", "label").mapInArrow(measured, "label int, a double, b double, c double, d double").toArrow()
     labels = np.array(rows["label"].to_pylist(), dtype=np.int64)
-    values = np.column_stack([np.array(rows[n].to_pylist(), dtype=float) for n in "abc"])
-    return ToxicityModel(matcher, labelled.fit_logistic(values, labels))
+    values = np.column_stack([np.array(rows[n].to_pylist(), dtype=float) for n in "abcd"])
+    return ToxicityModel(matcher, fit_weights(values, labels))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

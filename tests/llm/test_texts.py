@@ -160,10 +160,22 @@ def test_lexicon_matches_one_edit():
     text = "idiot idot idiiot ldiot idioot idiots xidiot scum scim loweiab lowexab low idxxt"
     starts, stops, how = matcher.matches(np.frombuffer(text.encode("utf-32-le"), np.uint32))
     found = {text[a:b]: int(h) for a, b, h in zip(starts, stops, how, strict=True)}
-    assert found == {"idiot": 2, "idot": 1, "idiiot": 1, "idioot": 1, "idiots": 1, "scum": 2, "loweiab": 2, "lowexab": 1}
+    assert found == {"idiot": 2, "idot": 1, "idiiot": 1, "idioot": 1, "idiots": 1, "scum": 2, "loweiab": 2, "lowexab": 1,
+                     "ldiot": 3, "xidiot": 3}
     assert toxicity.context_weight('he said "', '" to us') < 0.2 < 1 < toxicity.context_weight("you ", "")
 
 
+def test_labels_weigh_misspelled_first_letters():
+    # Made-up texts: "ldiot" is in toxic ones only, or in clean ones too.
+    for other, is_toxic in (("hello", True), ("ldiot", False)):
+        rows = [("idiot", 1), ("ldiot", 1), ("hello", 0), (other, 0), (other, 0)] * 30
+        matcher = toxicity.Matcher(["idiot$"])
+        values = toxicity.evidence(pa.array([text for text, _ in rows]), matcher)
+        weights = toxicity.fit_weights(values, np.array([label for _, label in rows]))
+        scores = toxicity.ToxicityModel(matcher, weights).scores(pa.array(["ldiot", "idiot", "idiot ldiot"]))
+        assert (scores >= toxicity.TOXIC).tolist() == [is_toxic, True, True]
+
+
 @pytest.mark.parametrize("job, label, least", [
     (quality.document_quality, "quality", 0.97), (toxicity.document_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, data_root, job, label, least):

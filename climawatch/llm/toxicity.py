@@ -37,7 +37,6 @@ SHORTEST_ENTRY = 4
 SHORTEST_MISSPELLED = 5
 #: Least share of an entry's occurrences that are in toxic texts, and least log-likelihood gain over chance.
 LEAST_PRECISION, LEAST_GAIN = 0.9, 15.0
-MOST_ENTRIES = 200
 WORD_END = "$"
 
 #: Code points before and after a match in which context counts.
@@ -100,15 +99,15 @@ def _closed(toxic: dict[str, int]) -> list[str]:
     longer: dict[str, list[str]] = {}
     for prefix in toxic:
         longer.setdefault(prefix[:-1], []).append(prefix)
-    entries = {}
+    entries = set()
     for top in toxic:
         if top[:-1] in toxic:
             continue
         entry = top
         while follow := [p for p in longer.get(entry, ()) if toxic[p] >= 0.9 * toxic[entry]]:
             entry = follow[0]
-        entries[entry] = toxic[top]
-    return sorted(sorted(entries, key=lambda e: (-entries[e], e))[:MOST_ENTRIES])
+        entries.add(entry)
+    return sorted(entries)
 
 
 @dataclass(frozen=True)
@@ -170,14 +169,19 @@ class Matcher:
 
         start = closed({(0, 0)})
         numbers, queue, rows = {frozenset(): 0, start: 1}, [frozenset(), start], []
+        columns = {letter: column for column, letter in enumerate(self.alphabet, 2)}
+
+        def number(reached: frozenset[tuple[int, int]]) -> int:
+            if reached not in numbers:
+                numbers[reached] = len(queue)
+                queue.append(reached)
+            return numbers[reached]
+
         for state in queue:
-            row = [0]
-            for letter in (None, *self.alphabet):
-                reached = follow(state, letter)
-                if reached not in numbers:
-                    numbers[reached] = len(queue)
-                    queue.append(reached)
-                row.append(numbers[reached])
+            row = np.full(len(columns) + 2, number(follow(state, None)), np.int32)
+            row[0] = 0
+            for letter in {c for node, _ in state if node != stem for c in children[node]}:
+                row[columns[letter]] = number(follow(state, letter))
             rows.append(row)
 
         def accepted(state: frozenset[tuple[int, int]]) -> int:
@@ -185,12 +189,12 @@ class Matcher:
                 not edits or depth[node] >= SHORTEST_MISSPELLED)]
             return {0: 2, inner: 1, first: 3}[min(found)] if found else 0
 
-        return np.array(rows, np.int32), np.array([accepted(s) for s in queue], np.int8)
+        return np.array(rows), np.array([accepted(s) for s in queue], np.int8)
 
     @cached_property
     def letters(self) -> np.ndarray:
         """The table's column for each code point: 0 between words, 1 for letters and digits of no entry."""
-        columns = np.zeros(0x110000, np.uint8)
+        columns = np.zeros(0x110000, np.min_scalar_type(len(self.alphabet) + 1))
         columns[[c for c in range(0x3000) if chr(c).isalnum()]] = 1
         columns[0x3000:] = 1
         for column, letter in enumerate(self.alphabet, 2):

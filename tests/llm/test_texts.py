@@ -165,6 +165,13 @@ def test_lexicon_matches_one_edit():
     assert toxicity.context_weight('he said "', '" to us') < 0.2 < 1 < toxicity.context_weight("you ", "")
 
 
+def test_lexicon_of_many_words_and_letters():
+    words = [chr(0x4E00 + i) * 4 + "$" for i in range(300)]  # made-up words
+    assert toxicity._closed(dict.fromkeys(words, 20)) == words
+    found = toxicity.Matcher(words).matches(np.frombuffer(" ".join(w[:-1] for w in words).encode("utf-32-le"), np.uint32))
+    assert found[2].tolist() == [2] * 300
+
+
 def test_labels_weigh_misspelled_first_letters():
     # Made-up texts: "ldiot" is in toxic ones only, or in clean ones too.
     for other, is_toxic in (("hello", True), ("ldiot", False)):

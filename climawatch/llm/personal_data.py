@@ -238,6 +238,10 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
+def _is_kind(name: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == name
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and list the personal data of every document.
 
@@ -246,15 +250,15 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = tables.read_table(spark, tables_dir, "documents").select("doc_id", "text")
     spans = F.col("spans")
     base = F.filter(spans, lambda s: s["rank"] < N_BASE)
-    counts = [F.size(F.filter(spans, lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{KINDS[i].name}")
-              for i in range(N_BASE)]
+    counts = [F.size(F.filter(spans, _is_kind(kind.name))).cast("long").alias(f"n_{kind.name}") for kind in KINDS[:N_BASE]]
     return with_personal_data(documents).select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))
 
 
 def without_personal_data(documents: DataFrame) -> DataFrame:
     """Replace the personal data in each document's text and correct ``n_chars``; all columns stay."""
-    found = with_personal_data(documents, spans="personal_data")
-    clean = found.withColumn("text", redacted(F.col("text"), F.col("personal_data"))).drop("personal_data")
+    spans = "_" * (1 + max(map(len, documents.columns)))  # longer than any column's name
+    found = with_personal_data(documents, spans=spans)
+    clean = found.withColumn("text", redacted(F.col("text"), F.col(spans))).drop(spans)
     length = F.coalesce(F.length("text"), F.col("n_chars")).cast(documents.schema["n_chars"].dataType)
-    return clean.withColumn("n_chars", length).select(documents.columns)
+    return clean.withColumn("n_chars", length).select([f"`{c}`" for c in documents.columns])

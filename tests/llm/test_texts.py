@@ -1,6 +1,7 @@
 """Personal data, web pages, packing, URL lists and the learned models."""
 
 import datetime
+import hashlib
 import os
 import random
 import re
@@ -44,6 +45,26 @@ def test_personal_data_spans(spark):
         assert [(s.kind, s.start, s.stop) for s in row.spans if s.rank < 4] == _base_spans(row.text)
 
 
+def test_personal_data_counts_and_digests(spark, write_tables):
+    rng = random.Random(8)  # made-up addresses and numbers
+    parts = ["4111 1111 1111 1111", "0", "7", "25", "256", ".", ".", "-", " ", "+49 (30) 1234567", "@", "a.b@c.de", "é", "10.0.0.255"]
+    texts = [None, ""] + ["".join(rng.choices(parts, k=rng.choice([3, 9, 40]))) for _ in range(500)]
+    folder = write_tables(documents=[document(i, t) for i, t in enumerate(texts)])
+    for row in personal_data.personal_data(spark, folder).collect():
+        want = _base_spans(texts[row.doc_id])
+        listed = ",".join(f"{kind}:{a}:{b}" for kind, a, b in want)
+        assert ",".join(s for s in row.spans.split(",") if s.split(":")[0] not in ("iban", "secret")) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row[f"n_{k.name}"] for k in personal_data.KINDS[:4]] == [
+            sum(kind == k.name for kind, _, _ in want) for k in personal_data.KINDS[:4]]
+
+
+def test_columns_of_any_name_stay(spark):
+    table = spark.createDataFrame([("mail a@b.de now", 15, "kept", "too")],
+                                  "text string, n_chars long, personal_data string, `spans.x` string")
+    assert tuple(personal_data.without_personal_data(table).first()) == ("mail [EMAIL] now", 16, "kept", "too")
+
+
 def test_personal_data_is_replaced(spark):
     # Made-up numbers: a test card, a documentation account number and an invented token.
     rows = [document(1, "card 4111 1111 1111 1111@x.com now"), document(2, "IBAN DE89370400440532013000."),

@@ -157,16 +157,40 @@ def _count_phrases(documents: DataFrame, lengths: range, places: Callable[[Words
     return documents.select("lang", "text").mapInArrow(counted, schema).groupBy(*WORDS).agg(F.sum("a").alias("a"))
 
 
-def count_pairs(documents: DataFrame, frequent: BitTable) -> DataFrame:
-    """How often each pair of frequent words occurs."""
+def frequent_pairs(documents: DataFrame, frequent: BitTable, least: int) -> DataFrame:
+    """The hashes of all pairs of words that occur ``least`` times, in the column pair.
+
+    Most pairs are rare, so only their hashes are shuffled.
+    """
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words in _words_of(batch):
+                known = frequent[words.hashes]
+                at = np.flatnonzero(words.goes_on[:-1] & known[:-1] & known[1:])
+                pairs, n = np.unique(pair_hash(words.hashes[at], words.hashes[at + 1]), return_counts=True)
+                yield pa.record_batch({"pair": _signed(pairs), "a": pa.array(n)})
+
+    found = documents.select("lang", "text").mapInArrow(counted, "pair long, a long")
+    return found.groupBy("pair").agg(F.sum("a").alias("a")).filter(F.col("a") >= least).select("pair")
+
+
+def count_pairs(documents: DataFrame, pairs: BitTable) -> DataFrame:
+    """How often each pair of words in the table occurs."""
 
     def places(words: Words) -> Iterator[np.ndarray]:
-        known = frequent[words.hashes]
-        yield np.flatnonzero(words.goes_on[:-1] & known[:-1] & known[1:])
+        yield np.flatnonzero(_in_pairs(words, pairs))
 
     return _count_phrases(documents, range(2, 3), places)
 
 
+def _in_pairs(words: Words, pairs: BitTable) -> np.ndarray:
+    """Whether each word but the last makes a pair of the table with the next one."""
+    pair = words.goes_on[:-1].copy()
+    pair[pair] = pairs[pair_hash(words.hashes[:-1][pair], words.hashes[1:][pair])]
+    return pair
+
+
 def grow_phrases(documents: DataFrame, pairs: BitTable, ends: BitTable) -> DataFrame:
     """Count the phrases of 3 words and more that grow from frequent pairs and begin or end with a word in ``ends``.
 
@@ -175,9 +199,7 @@ def grow_phrases(documents: DataFrame, pairs: BitTable, ends: BitTable) -> DataF
     """
 
     def places(words: Words) -> Iterator[np.ndarray]:
-        hashes = words.hashes
-        pair = words.goes_on[:-1].copy()
-        pair[pair] = pairs[pair_hash(hashes[:-1][pair], hashes[1:][pair])]
+        hashes, pair = words.hashes, _in_pairs(words, pairs)
         end, at = ends[hashes], np.flatnonzero(pair)
         for length in range(3, LONGEST + 1):
             at = at[at + length - 1 < len(hashes)]
@@ -187,16 +209,6 @@ def grow_phrases(documents: DataFrame, pairs: BitTable, ends: BitTable) -> DataF
     return _count_phrases(documents, range(3, LONGEST + 1), places)
 
 
-def _hash_of_pair() -> Column:
-    """What ``pair_hash`` gives for the columns w1 and w2."""
-
-    @F.arrow_udf("long")
-    def hashed(first: pa.Array, second: pa.Array) -> pa.Array:
-        return _signed(pair_hash(first.to_numpy().view(np.uint64), second.to_numpy().view(np.uint64)))
-
-    return hashed(F.col("w1"), F.col("w2"))
-
-
 def score_cuts(phrases: DataFrame, counted: DataFrame) -> DataFrame:
     """Add l, r and score of the lowest-scoring cut to phrases with ``words`` (hashes), ``a`` and ``n``.
 
@@ -241,8 +253,8 @@ def collocations(documents: DataFrame, best: int = BEST, least: int = LEAST_COUN
     totals = all_words.groupBy("lang").agg(F.sum("a").cast("decimal(20,0)").alias("n"))
     words = materialize(all_words.filter(F.col("a") >= least).join(totals, "lang").withColumn(
         "bound", F.expr("(1000BD * n) DIV a")))
-    pairs = materialize(count_pairs(documents, BitTable.of(words.select("w1"))).filter(F.col("a") >= least))
-    in_pairs = BitTable.of(pairs.select(_hash_of_pair()))
+    in_pairs = BitTable.of(materialize(frequent_pairs(documents, BitTable.of(words.select("w1")), least)))
+    pairs = materialize(count_pairs(documents, in_pairs).filter(F.col("a") >= least))
     known = words.select(F.array("w1").alias("words"), "a").unionByName(pairs.select(F.array("w1", "w2").alias("words"), "a"))
 
     def placed(phrases: DataFrame) -> DataFrame:

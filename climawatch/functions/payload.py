@@ -57,6 +57,16 @@ def is_json_object(text: Column) -> Column:
     return reading_payload(text).isNotNull()
 
 
+def reported_location(text: Column) -> Column:
+    """The text in the payload's ``location`` field, null if that is missing, blank or no text.
+
+    White space at the ends is dropped, and each run of it inside becomes one blank.
+    """
+    found = F.try_variant_get(F.try_parse_json(text), "$.location", "variant")
+    named = F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
+    return F.nullif(F.trim(F.regexp_replace(named, r"[ \t\r\n]+", " ")), F.lit(""))
+
+
 def epoch_seconds(epoch_text: Column) -> Column:
     """The epoch as a double; null unless it is a finite number."""
     d = F.when(epoch_text.rlike(PLAIN_NUMBER), epoch_text.try_cast("double"))

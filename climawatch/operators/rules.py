@@ -142,6 +142,23 @@ def match_rules(
     return matched
 
 
+def match_or_none(
+    averages: DataFrame, rules: DataFrame, max_broadcast: int = settings.MAX_BROADCAST_RULES
+) -> DataFrame:
+    """The averages with the ``code`` of each matching rule, and every average at least once, then with a null code.
+
+    Works on streams. Rule tables past the broadcast limit use the range join beside the plain averages.
+    """
+    none = F.lit(None).cast("int").alias("code")
+    small = broadcast_rules(rules, max_broadcast)
+    if small is None:
+        matched = _range_join(averages, rules).select(*averages.columns, "code")
+        return averages.select("*", none).unionByName(matched)
+    return averages.join(small, rule_matches(), "left").select(*averages.columns, "code")
+
+
+
+
 def rule_liveness(rules: DataFrame) -> DataFrame:
     """Which metric ranges of each rule can ever hold an average.
 

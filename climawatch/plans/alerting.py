@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climawatch.functions import encode
-from climawatch.operators import decode, rules as rule_ops, windows
+from climawatch import settings
+from climawatch.functions import encode, payload
+from climawatch.operators import decode, rules as rule_ops, sequences, windows
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import tables
 from climawatch.workspace import materialize
@@ -185,6 +186,24 @@ FROM ({SENSOR_ALERTS_SQL}) GROUP BY window_start, sensor_id, code
 """
 
 
+# DuckDB SQL for ``alerts_by_location``.
+ALERTS_BY_LOCATION_SQL = f"""
+WITH places AS (
+  SELECT sensor_id, event_time, "partition", "offset",
+         trim(regexp_replace(json_extract_string(v, '$.location'), '[ \\t\\r\\n]+', ' ', 'g'), ' ') AS location
+  FROM ({DECODED_READINGS_SQL})
+  WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND json_type(v, '$.location') = 'VARCHAR'),
+slots AS (
+  SELECT sensor_id, make_timestamp((CAST(epoch(event_time) AS BIGINT) // 30 + 1) * 30000000) AS known_from,
+         arg_max(location, (event_time, "partition", "offset")) AS location
+  FROM places WHERE location <> '' GROUP BY ALL)
+SELECT s.location, date_trunc('hour', a.window_start) AS hour, a.code, count(*) AS n_alerts,
+       count(DISTINCT a.sensor_id) + max(CASE WHEN a.sensor_id IS NULL THEN 1 ELSE 0 END) AS n_sensors
+FROM ({SENSOR_ALERTS_SQL}) a ASOF LEFT JOIN slots s ON a.sensor_id = s.sensor_id AND a.window_end >= s.known_from
+GROUP BY ALL
+"""
+
+
 def _distinct_with_null(col: str):
     """Distinct values of ``col`` with null counted as one value of its own."""
     return F.count_distinct(col) + F.max(F.when(F.col(col).isNull(), 1).otherwise(0))
@@ -258,6 +277,33 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def alerts_by_location(spark: SparkSession, tables_dir: str, pieces: int | None = None) -> DataFrame:
+    """Hourly alerts per location and code, each sensor being where it last reported to be before the window's end.
+
+    Windows end on whole slides, so of each sensor's reports only the last in every slide is kept. Alerts and
+    reports are then sorted together and scanned in pieces, which spreads a busy sensor over many tasks.
+    """
+    records = tables.reading_records(spark, tables_dir).withColumn(
+        "location", payload.reported_location(payload.as_text("value")))
+    decoded = materialize(decode.decode_readings(records, keep=["partition", "offset", "location"]).where(
+        F.col("event_time").isNotNull()).drop("epoch_seconds"))
+    alerts = alerts_from_averages(windows.window_averages(decoded), tables.alert_rules(spark, tables_dir))
+    slide = F.floor(F.unix_seconds("event_time") / settings.SLIDE_SECONDS)
+    reports = decoded.where(F.col("sensor_id").isNotNull() & F.col("location").isNotNull()).groupBy(
+        "sensor_id", (slide + 1).alias("slide")).agg(
+        F.max_by("location", F.struct("event_time", "partition", "offset")).alias("location"))
+    alerting = alerts.select("sensor_id", F.floor(F.unix_seconds("window_end") / settings.SLIDE_SECONDS).alias("slide"),
+                             payload.utc_floor("window_start", 3600).alias("hour"), "code")
+    # A report counts from the end of its slide on, so it comes before the alerts of windows that end there.
+    both = reports.withColumn("is_alert", F.lit(False)).unionByName(
+        alerting.withColumn("is_alert", F.lit(True)), allowMissingColumns=True)
+    order = ["slide", "is_alert"]
+    located = sequences.with_last_known(
+        sequences.in_pieces(both, ["sensor_id", *order], pieces), "sensor_id", order, "location", "place")
+    return located.where("is_alert").groupBy(F.col("place").alias("location"), "hour", "code").agg(
+        F.count(F.lit(1)).alias("n_alerts"), _distinct_with_null("sensor_id").cast("bigint").alias("n_sensors"))
+
+
 STATE_COLUMNS = ["sensor_id", "window_start", "window_end", "t_avg", "h_avg", "codes"]
 
 

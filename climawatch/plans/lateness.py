@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climawatch.operators import decode, dedupe, replay, rules as rule_ops, windows
-from climawatch.plans.alerting import ALERT_COLUMNS
+from climawatch.operators import corrections, decode, dedupe, replay, rules as rule_ops, windows
+from climawatch.plans.alerting import ALERT_COLUMNS, CLOSED_WINDOW_ALERTS_SQL
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import tables
-from climawatch.workspace import materialize
+from climawatch.streaming import tables as merged
+from climawatch.workspace import materialize, new_location
 
 # DuckDB SQL for ``late_readings``.
 LATE_READINGS_SQL = f"""
@@ -65,6 +66,20 @@ FROM closed JOIN alert_rules r
 """
 
 
+# DuckDB SQL for ``alert_corrections``.
+ALERT_CORRECTIONS_SQL = f"""
+WITH live AS (SELECT window_start, sensor_id, code, any_value(t_avg) AS t, any_value(h_avg) AS h FROM ({MICROBATCH_ALERTS_SQL}) GROUP BY ALL),
+complete AS (SELECT window_start, sensor_id, code, any_value(t_avg) AS t, any_value(h_avg) AS h FROM ({CLOSED_WINDOW_ALERTS_SQL}) GROUP BY ALL)
+SELECT coalesce(l.window_start, c.window_start) AS window_start, coalesce(l.sensor_id, c.sensor_id) AS sensor_id,
+       coalesce(l.code, c.code) AS code,
+       CASE WHEN l.code IS NULL THEN 'missed' WHEN c.code IS NULL THEN 'withdrawn' ELSE 'revised' END AS status,
+       l.t AS live_t_avg, l.h AS live_h_avg, c.t AS t_avg, c.h AS h_avg
+FROM live l FULL JOIN complete c
+  ON l.window_start = c.window_start AND l.sensor_id IS NOT DISTINCT FROM c.sensor_id AND l.code = c.code
+WHERE l.code IS NULL OR c.code IS NULL OR l.t IS DISTINCT FROM c.t OR l.h IS DISTINCT FROM c.h
+"""
+
+
 def late_readings(spark: SparkSession, tables_dir: str, block_millis: int | None = None) -> DataFrame:
     """Window contributions that a record-by-record stream would drop as late.
 
@@ -102,6 +117,16 @@ def watermark_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _closed_averages(groups: DataFrame, batches: DataFrame) -> DataFrame:
+    """Window averages of the given contributions, for windows that the final watermark has passed."""
+    averages = groups.groupBy("window_start", "window_end", "sensor_id").agg(
+        (F.sum("t_sum") / F.sum("t_n")).alias("t_avg"),
+        (F.sum("h_sum") / F.sum("h_n")).alias("h_avg"),
+    )
+    final = F.broadcast(batches.agg(F.max("watermark").alias("_final")))
+    return averages.crossJoin(final).where(F.col("window_end") <= F.col("_final")).drop("_final")
+
+
 def microbatch_alerts_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts as a live run with one micro-batch per broker minute would emit them.
 
@@ -110,12 +135,39 @@ def microbatch_alerts_by_minute(spark: SparkSession, tables_dir: str) -> DataFra
     end, with the averages of its accepted contributions.
     """
     batches, judged = _minute_replay(spark, tables_dir)
-    accepted = judged.where(~F.col("late"))
-    averages = accepted.groupBy("window_start", "window_end", "sensor_id").agg(
-        (F.sum("t_sum") / F.sum("t_n")).alias("t_avg"),
-        (F.sum("h_sum") / F.sum("h_n")).alias("h_avg"),
-    )
-    final = F.broadcast(batches.agg(F.max("watermark").alias("_final")))
-    closed = averages.crossJoin(final).where(F.col("window_end") <= F.col("_final")).drop("_final")
-    matched = rule_ops.match_rules(closed, tables.alert_rules(spark, tables_dir))
-    return matched.select(*ALERT_COLUMNS)
+    closed = _closed_averages(judged.where(~F.col("late")), batches)
+    return rule_ops.match_rules(closed, tables.alert_rules(spark, tables_dir)).select(*ALERT_COLUMNS)
+
+
+ALERT_KEY = ["window_start", "sensor_id", "code"]
+AVERAGES = ["t_avg", "h_avg"]
+
+
+def correct_alert_table(spark: SparkSession, table: str, complete: DataFrame) -> DataFrame:
+    """Bring a stored alerts table up to date with the complete alerts; return what differed.
+
+    The table is kept as its changes (see ``streaming.tables``). Missed and revised alerts are written,
+    withdrawn ones leave the table. Afterwards it equals ``complete``, so a rerun finds and changes nothing.
+    """
+    stored = merged.latest_version(spark, table, ALERT_KEY)
+    found = materialize(corrections.differences(stored, complete, ALERT_KEY, AVERAGES))
+    if not found.isEmpty():
+        merged.replace_groups(spark, found.where("after IS NOT NULL").select(*ALERT_KEY, "after.*"), found, table,
+                              ALERT_KEY, merged.next_batch(spark, table))
+    return found
+
+
+def alert_corrections(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Which alerts a live run missed, raised wrongly or based on incomplete averages, once late data is in.
+
+    The live alerts are written as a table at ``location``, unless an earlier run left one there, and corrected.
+    """
+    table = location or new_location(spark, "alert_corrections")
+    rules = tables.alert_rules(spark, tables_dir)
+    batches, judged = _minute_replay(spark, tables_dir)
+    if merged.latest_version(spark, table, ALERT_KEY) is None:
+        live = rule_ops.match_rules(_closed_averages(judged.where(~F.col("late")), batches), rules)
+        merged.merge_batch(spark, live.select(*ALERT_KEY, *AVERAGES).distinct(), table, ALERT_KEY, 0)
+    complete = rule_ops.match_rules(_closed_averages(judged, batches), rules).select(*ALERT_KEY, *AVERAGES).distinct()
+    found = correct_alert_table(spark, table, complete)
+    return found.select(*ALERT_KEY, "status", *[F.col(f"before.{c}").alias(f"live_{c}") for c in AVERAGES], "after.*")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,6 +29,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Append the rows whose keys (never null) a stored table lacks, and return the whole table.
+
+    Spark adds all files of a job at its end, so a failed run leaves the table as it was.
+    """
+    spark = rows.sparkSession
+    try:
+        rows = rows.join(spark.read.parquet(path).select(*keys), list(keys), "left_anti").select(rows.columns)
+    except AnalysisException:  # the first run
+        pass
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def reading_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings topic as landed; the largest table and the one every job decodes."""
     return spread_small_scan(read_table(spark, tables_dir, "reading_records"))

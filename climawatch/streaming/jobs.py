@@ -16,12 +16,14 @@ from climawatch import settings
 from climawatch.functions import payload
 from climawatch.operators.rules import match_rules
 from climawatch.operators.decode import decode_readings
-from climawatch.plans.alerting import STATE_COLUMNS, collapse_alert_keys, latest_state
+from climawatch.plans.alerting import (
+    SENSOR_ALERTS_SQL, STATE_COLUMNS, WINDOW_AVERAGES_SQL, collapse_alert_keys, latest_state,
+)
 from climawatch.plans.monitoring import HOURLY_SUMMARY_SQL, hourly_rollup
 from climawatch.plans import sequences as seq_plans
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import streams, tables as landed
-from climawatch.streaming import pipelines, runner, tables
+from climawatch.streaming import alert_changes, pipelines, runner, tables
 from climawatch.workspace import new_location
 
 READINGS = "reading_records"
@@ -44,6 +46,25 @@ SELECT * FROM ({HOURLY_SUMMARY_SQL})
 WHERE hour + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM ({DECODED_READINGS_SQL})) - INTERVAL 10 SECOND
 """
 
+# DuckDB SQL for ``alert_state_changes``: a code's runs of windows, by each sensor's closed windows in order.
+ALERT_STATE_CHANGES_SQL = f"""
+WITH closed AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY window_start) AS place FROM ({WINDOW_AVERAGES_SQL})
+  WHERE window_end <= (SELECT max(event_time) FROM ({DECODED_READINGS_SQL})) - INTERVAL 10 SECOND),
+firing AS (
+  SELECT DISTINCT c.sensor_id, c.place, a.code FROM closed c
+  JOIN ({SENSOR_ALERTS_SQL}) a ON a.window_start = c.window_start AND a.sensor_id IS NOT DISTINCT FROM c.sensor_id),
+runs AS (
+  SELECT sensor_id, code, min(place) AS first_place, max(place) AS last_place
+  FROM (SELECT *, place - row_number() OVER (PARTITION BY sensor_id, code ORDER BY place) AS run FROM firing)
+  GROUP BY sensor_id, code, run),
+changes AS (
+  SELECT sensor_id, code, first_place AS place, 'raised' AS change FROM runs
+  UNION ALL SELECT sensor_id, code, last_place + 1, 'cleared' FROM runs)
+SELECT h.sensor_id, h.code, c.window_start, h.change, c.t_avg, c.h_avg
+FROM changes h JOIN closed c ON c.place = h.place AND c.sensor_id IS NOT DISTINCT FROM h.sensor_id
+"""
+
 # DuckDB SQL for ``alert_readback``: the alerts topic as it is.
 ALERT_READBACK_SQL = """
 SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType FROM alert_records
@@ -140,6 +161,13 @@ def periodic_trigger_publish(spark: SparkSession, tables_dir: str,
     return spark.read.schema(encoded.schema).parquet(f"{base}/out")
 
 
+def alert_state_changes(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """When each sensor's alerts begin and end, published as records and read back from them."""
+    rules = landed.alert_rules(spark, tables_dir)
+    records = alert_changes.encode_changes(alert_changes.alert_changes(_readings_stream(spark, tables_dir), rules))
+    return alert_changes.decode_changes(_drain_to_files(spark, "alert_state_changes", records, location=location))
+
+
 def alert_readback(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Consumer of the alerts topic: every record once, key and value left as bytes."""
     stream = streams.table_records(spark, tables_dir, "alert_records")

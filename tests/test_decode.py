@@ -2,7 +2,7 @@ import datetime
 
 
 from climawatch.operators import decode
-from climawatch.plans import decoding
+from climawatch.plans import decoding, repair
 from tests import builders, oracle
 
 T0 = builders.BASE
@@ -73,7 +73,7 @@ def test_decoding_matches_duckdb(spark, tiny, odd):
     for folder in (tiny, odd):
         oracle.assert_same(decoding.parse_readings(spark, folder), decoding.PARSED_READINGS_SQL, folder)
         oracle.assert_same(decoding.event_time_from_epoch(spark, folder), decoding.EVENT_TIMES_SQL, folder)
-        oracle.assert_same(decoding.quarantine_bad_readings(spark, folder), decoding.QUARANTINE_SQL, folder)
+        oracle.assert_same(repair.quarantine_bad_readings(spark, folder), repair.QUARANTINE_SQL, folder)
         oracle.assert_same(decoding.payload_schema_drift(spark, folder), decoding.SCHEMA_DRIFT_SQL, folder)
 
 

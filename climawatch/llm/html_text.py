@@ -2,13 +2,14 @@
 
 1. Every element of a page is hashed with all it contains.
 2. Spark counts on how many pages of a host each hash occurs. Subtrees found on
-   several of them are the site's template, however large the site is.
+   several of them are the site's template, however large the site is. Pages with
+   the same text count as one.
 3. A second pass over the page deletes those subtrees, and elements whose tag or
    class says that they are menus, adverts, notices, forms, comments and the
    like, and takes the text blocks of the article.
 
-Paragraphs and headings inside an article are never taken for a template: an
-article may be published on many pages. Whatever encloses the page's article or
+Paragraphs, headings and other blocks of running text are never taken for a template:
+people write the same sentence on many pages. Whatever encloses the page's article or
 main element is no menu or form, even if its tag or class says so.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -30,8 +32,9 @@ from climawatch.sources import tables
 #: A subtree is part of the template if it is on at least so many pages of its host.
 LEAST_PAGES = 5
 
+#: A comment, or a tag. Where its quotes are not in order, a tag ends at the next ``>``.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+[^>]*+)>|<[!?/][^>]*>", re.S)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*+)>|<[!?/][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+|\d+")
 
@@ -79,10 +82,12 @@ class _Open:
     ``outside`` counts the elements that are no part of the text among it and those around it.
     """
 
-    __slots__ = ("article", "attributes", "content", "first_block", "is_outside", "outside", "parent", "tag")
+    __slots__ = ("article", "attributes", "content", "depth", "first_block", "is_outside", "outside", "parent", "tag", "within")
 
     def __init__(self, tag: str, attributes: str, parent: _Open | None, first_block: int):
         self.tag, self.attributes, self.parent, self.first_block = tag, attributes, parent, first_block
+        self.depth = parent.depth + 1 if parent else 0
+        self.within = self if tag in BLOCKS or not parent else parent.within  # the innermost block here
         self.article = parent.article if parent else 0
         if tag == "article":
             self.article = 2
@@ -133,9 +138,12 @@ def read_page(page: str | None, is_template: Callable[[int], bool] = lambda dige
     """The page's main text, and the hashes of those of its elements that may be part of a template.
 
     The text is that of its articles, else of its main element, else of the whole page.
-    Subtrees for which ``is_template`` is true are left out.
+    Subtrees for which ``is_template`` is true are left out. The time grows with the page's size only, however
+    malformed it is.
     """
     page = page or ""
+    last = page.rfind(">") + 1  # no tag ends after it
+    n_open: Counter[str] = Counter()
     blocks: list[tuple[_Open, str]] = []
     closed: list[tuple[int, _Open, int]] = []  # digest, element and number of blocks at its end
     stack = [_Open("html", "", None, 0)]
@@ -155,6 +163,7 @@ def read_page(page: str | None, is_template: Callable[[int], bool] = lambda dige
             if top.tag in BLOCKS:
                 end_block()
             stack.pop()
+            n_open[top.tag] -= 1
             digest = xxhash.xxh64_intdigest(b"\0".join(top.content)) >> 1
             stack[-1].content.append(digest.to_bytes(8, "little"))
             top.content.clear()
@@ -167,37 +176,36 @@ def read_page(page: str | None, is_template: Callable[[int], bool] = lambda dige
             stack[-1].content.append(raw.encode("utf-8", "surrogatepass"))
 
     at = 0
-    while found := TOKEN.search(page, at):
+    while found := TOKEN.search(page, at, last):
         add(page[at:found.start()])
         at = found.end()
         if not (name := found[2]):
+            if page.startswith("<!--", found.start()) and not found[0].endswith("-->"):
+                at = len(page)
             continue
         tag = name.lower()
         if found[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                close(depth)
+            if n_open[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             elif tag in BLOCKS:
                 end_block()
             continue
         if tag in RAW:
-            at = RAW[tag].search(page, at).end()
+            ended = RAW[tag].search(page, at, last)
+            at = ended.end() if ended[0] else len(page)
             continue
         if tag in BLOCKS:
             end_block()
-            ended = ENDED_BY_NEXT.get(tag, ()) or {"p"}
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in ended or stack[depth].tag == "p":
-                    close(depth)
-                    break
-                if stack[depth].tag in BLOCKS:
-                    break
+            around = stack[-1].within
+            if around.tag == "p" or around.tag in ENDED_BY_NEXT.get(tag, ()):
+                close(around.depth)
         if tag == "br":
             text.append(" ")
-        elif tag not in VOID and not (tag in ("html", "body") and any(o.tag == tag for o in stack[1:])):
+        elif tag not in VOID and not (tag in ("html", "body") and n_open[tag]):
             stack.append(_Open(tag, found[3], stack[-1], len(blocks)))
+            n_open[tag] += 1
             elements.append(stack[-1])
-    add(page[at:])
+    add(page[at:].partition("<!--")[0])
     close(1)
     end_block()
     if any(e.article and e.outside for e in elements):
@@ -207,7 +215,7 @@ def read_page(page: str | None, is_template: Callable[[int], bool] = lambda dige
     digests: list[int] = []
     template_ends: dict[int, int] = {}  # by first block; an element ends after those that it holds
     for digest, element, end in closed:
-        if not (element.article == 2 and not element.outside and element.tag in TEXT_BLOCKS):
+        if element.tag not in TEXT_BLOCKS:
             digests.append(digest)
             if is_template(digest):
                 template_ends[element.first_block] = end
@@ -233,15 +241,20 @@ def page_templates(pages: DataFrame) -> DataFrame:
     subtrees, so it stays short however many recur on the host.
     """
 
-    @F.arrow_udf("array<long>")
-    def subtrees(pages: pa.Array) -> pa.Array:
-        return pa.array([sorted(set(read_page(p.as_py())[1])) for p in pages], pa.list_(pa.int64()))
+    kind = pa.struct([("text", pa.int64()), ("subtrees", pa.list_(pa.int64()))])
 
-    parsed = workspace.materialize(pages.select("page", "host", subtrees("html").alias("subtrees")))
-    found = parsed.select("page", "host", F.explode("subtrees").alias("subtree"))
+    @F.arrow_udf("struct<text:long,subtrees:array<long>>")
+    def parts(pages: pa.Array) -> pa.Array:
+        read = (read_page(p.as_py()) for p in pages)
+        return pa.array([{"text": xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1,
+                          "subtrees": sorted(set(digests))} for text, digests in read], kind)
+
+    parsed = workspace.materialize(pages.select("page", "host", parts("html").alias("parts")))
+    found = parsed.select("page", "host", "parts.text", F.explode("parts.subtrees").alias("subtree"))
     # Written as a table, so that the join can split a subtree that is on very many pages over several tasks
     path = workspace.new_location(pages.sparkSession, "recurring")
-    found.groupBy("host", "subtree").count().filter(F.col("count") >= LEAST_PAGES).drop("count").write.parquet(path)
+    found.select("host", "subtree", "text").distinct().groupBy("host", "subtree").count().filter(
+        F.col("count") >= LEAST_PAGES).drop("count").write.parquet(path)
     recurring = pages.sparkSession.read.parquet(path)
     return found.join(recurring, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
 

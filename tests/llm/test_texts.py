@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,39 @@ def test_wrappers_of_the_article_are_no_menus(page, text):
     assert html_text.read_page(page)[0] == text  # made-up pages
 
 
+def test_repeated_pages_and_sentences_keep_their_text(spark, write_tables):
+    # Made-up pages: one published five times, threads in which the same sentence occurs, articles with the same box.
+    same = "<div><div>All about it</div><div>in two boxes</div></div>"
+    thread = "<main><p>Question {0}</p><p>Thank you, that works.</p></main>"
+    boxed = "<article><p>Story {0}</p><div><b>Read our</b> magazine</div><p>End {0}</p></article>"
+    rows = [(i, "https://a.example/", same) for i in range(5)]
+    rows += [(10 + i, "https://b.example/", thread.format(i)) for i in range(5)]
+    rows += [(20 + i, "https://c.example/", boxed.format(i)) for i in range(5)]
+    found = {r.page_id: r.text for r in html_text.page_texts(spark, write_tables(pages=rows)).collect()}
+    assert found == {i: "All about it\nin two boxes" for i in range(5)} | {
+        10 + i: f"Question {i}\nThank you, that works." for i in range(5)} | {20 + i: f"Story {i}\nEnd {i}" for i in range(5)}
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<a " * 350_000, None), ("<div>" * 100_000 + "x" + "</b>" * 100_000, "x"), ("<b>" * 100_000 + "<p>x</p>" * 50_000, None),
+    ("<a '>'" * 150_000, None), ("<a \"" * 250_000 + ">x", "x"), ("</script " * 100_000 + "<script>" + "</script " * 100_000, None),
+    ("x<!-- " + "<!--" * 250_000, "x"), ("<td><tr>" * 100_000 + "x", "x"), ("x" + "<html><body>" * 80_000, "x"),
+])
+def test_malformed_pages_take_time_by_their_size(page, text):
+    began = time.process_time()
+    found = html_text.read_page(page)[0]  # about a megabyte
+    assert time.process_time() - began < 10
+    assert text is None or found == text
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p title='a > b'>x</p>y", "x\ny"), ("<p title='open>x</p>y", "x\ny"), ("a<!-- b > c", "a"), ("a > b <!-- c", "a > b"),
+    ("<p>a<script>b</p>", "a"), ("a < b and <i", "a < b and <i"), ("<ul><li>a<li>b</ul>c", "a\nb\nc"),
+])
+def test_odd_markup(page, text):
+    assert html_text.read_page(page)[0] == text  # made-up pages
+
+
 def test_packed_tokens_are_those_of_the_texts(spark, write_tables):
     rng = random.Random(4)
     texts = ["".join(rng.choice(["the", " ", "a", "\n", "é", " cat", "1", "'s"]) for _ in range(rng.randint(0, 3000)))

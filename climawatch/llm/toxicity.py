@@ -315,8 +315,12 @@ def learned_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the documents that score below TOXIC; all columns stay."""
-    return documents.filter(toxicity_score(F.col("text"), learned_model(documents, labels)) < TOXIC)
+    """Keep the documents that score below TOXIC; all columns stay.
+
+    Where no term tells toxic texts from others, as with labels of one kind, all documents stay.
+    """
+    model = learned_model(documents, labels)
+    return documents.filter(toxicity_score(F.col("text"), model) < TOXIC) if model.matcher.lexicon else documents
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 List changes (a domain added or removed on a date) become validity intervals.
 An as-of join then finds, for each capture, the entries for its host or a parent
-domain that were active on the day of the fetch.
+domain that were active on the day of the fetch, in UTC.
 
 Captures are reduced to distinct hosts and days before the join, so a host with
 a large share of all captures costs no more there than any other.
@@ -43,12 +43,13 @@ def parent_domains(host: Column) -> Column:
 def listed_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """Tell for each capture whether a list named its host when it was fetched.
 
-    ``captures`` has url and fetched_at; its other columns stay. Adds blocked, matched_domain
+    ``captures`` has url and fetched_at; its other columns stay, but for any with the new names. Adds blocked, matched_domain
     (the longest active entry) and lists (sorted names of all lists with an active entry, else
     empty). A capture without a host or time is not blocked. Repeated captures stay.
     """
-    own = F.struct(*[F.col(f"`{c}`") for c in captures.columns]).alias("capture")
-    placed = captures.select(own, page_host(F.col("url")).alias("host"), F.to_date("fetched_at").alias("day"))
+    own = F.struct(*[F.col(f"`{c}`") for c in captures.columns if c not in ("blocked", "matched_domain", "lists")]).alias("capture")
+    placed = captures.select(own, page_host(F.col("url")).alias("host"), 
+                             F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int")).alias("day"))
     days = placed.filter("host <> '' and day is not null").select("host", "day").distinct()
     wanted = days.select("host", "day", F.explode(parent_domains(F.col("host"))).alias("domain"))
     entries = validity_intervals(changes)

@@ -9,6 +9,7 @@ from climawatch.functions import payload
 from climawatch.operators import alert_records, stats
 from climawatch.operators.joins import bounded_broadcast
 from climawatch.sources import tables
+from climawatch.workspace import materialize
 
 # DuckDB SQL that decodes alert records: the rules of ``decode_alerts``.
 DECODED_ALERTS_SQL = """
@@ -74,15 +75,19 @@ def dedupe_alert_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per alert code: delay from window end to first publication (min, lower median, max)."""
+    """Per alert code: delay from window end to first publication (min, lower median, max).
+
+    ``n`` counts all of the code's alerts, also those whose window can't be read and that have no delay.
+    """
     firsts = alert_records.first_publications(tables.alert_records(spark, tables_dir)).drop("n_records")
     decoded = alert_records.decode_alerts(firsts)
-    delays = decoded.select(
+    delays = materialize(decoded.select(
         "code",
         ((F.unix_micros("timestamp") - F.unix_micros("window_end")) / 1_000_000.0).alias("delay_s"),
-    )
-    summary = stats.lower_median_summary(delays, ["code"], "delay_s")
-    return summary.select(
+    ))
+    summary = stats.lower_median_summary(delays, ["code"], "delay_s").drop("n").withColumnRenamed("code", "own_code")
+    counts = delays.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(summary, F.col("code").eqNullSafe(F.col("own_code")), "left").select(
         "code", "n",
         F.col("min").alias("min_delay_s"),
         F.col("median").alias("median_delay_s"),

@@ -23,7 +23,7 @@ from climawatch.plans.monitoring import HOURLY_SUMMARY_SQL, hourly_rollup
 from climawatch.plans import sequences as seq_plans
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import streams, tables as landed
-from climawatch.streaming import alert_changes, pipelines, runner, tables
+from climawatch.streaming import alert_changes, landing, pipelines, runner, tables
 from climawatch.workspace import new_location
 
 READINGS = "reading_records"
@@ -238,11 +238,13 @@ def alert_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_reading_records(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Land the raw readings topic into a table, each record once, bytes untouched.
 
-    The records landed so far are kept in the stream's state, by topic, partition and
-    offset, so a copy that arrives in a later micro-batch or run is left out too.
+    A copy that arrives in a later micro-batch or run is left out too, see ``landing``.
     """
-    records = _readings_stream(spark, tables_dir).dropDuplicates(["topic", "partition", "offset"])
-    return _drain_to_files(spark, "land_reading_records", records, location=location)
+    base = location or new_location(spark, "land_reading_records")
+    stream = _readings_stream(spark, tables_dir)
+    runner.drain(runner.start_batches(
+        stream, lambda batch, batch_id: landing.land_batch(spark, batch, base, batch_id), f"{base}/checkpoint"))
+    return tables.read_batches(spark, f"{base}/out", schema=stream.schema).select(*settings.RECORD_COLUMNS)
 
 
 def stream_dedupe_readings(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:

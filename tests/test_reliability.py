@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from climawatch.functions import payload
 from climawatch.operators import rules as rule_ops
 from climawatch.operators import sequences
-from climawatch.streaming import jobs, tables
+from climawatch.plans import alert_topic, decoding
+from climawatch.streaming import jobs, landing, tables
 from climawatch.workspace import new_location
 from tests import builders
 
@@ -111,3 +112,37 @@ def test_pairs_with_more_rules_than_may_be_broadcast(spark, monkeypatch):
     monkeypatch.setattr(rule_ops, "broadcast_rules", lambda rules: None)
     averages = spark.createDataFrame([(1.0,), (2.0,)], "t_avg double")
     assert rule_ops.pair_with_rules(averages, builders.rules(spark)).count() == 8
+
+
+def test_landed_offsets_are_kept_as_ranges(spark):
+    # Made-up offsets of two partitions around the border of a block, in batches that overlap.
+    edge, folder = landing.BLOCK, new_location(spark, "ranges")
+    batches = [[(0, edge - 2), (0, edge - 1), (0, 5)], [(0, edge), (0, edge - 1), (1, 5), (0, 5)], [(0, 6), (0, 4), (1, 5), (1, 9)], []]
+    seen = set()
+    for number, batch in enumerate(batches * 2):
+        rows = [(None, b"x", "t", partition, offset, None, 0) for partition, offset in batch * 2]
+        for _ in range(2):  # a replayed batch changes nothing
+            landing.land_batch(spark, spark.createDataFrame(rows, builders.RECORD_DDL), folder, number)
+        written = spark.read.parquet(f"{folder}/out/batch={number}").collect()
+        assert sorted((r.partition, r.offset) for r in written) == sorted(set(batch) - seen)
+        seen |= set(batch)
+    ranges = spark.read.parquet(f"{folder}/ranges/batch=7").collect()
+    assert sorted((r.partition, r["first"], r["last"]) for r in ranges) == [(0, 4, 6), (0, edge - 2, edge), (1, 5, 5), (1, 9, 9)]
+
+
+def test_only_the_hours_asked_for_are_read(spark, tiny):
+    location = new_location(spark, "hours")
+    decoding.write_clean_readings(spark.read.parquet(f"{tiny}/reading_records.parquet"), f"{location}/t", f"{location}/q")
+    start, end = F.lit("2026-06-01T02:00:00Z").cast("timestamp"), F.lit("2026-06-01T04:00:00Z").cast("timestamp")
+    found = decoding.clean_readings_between(spark, f"{location}/t", start, end)
+    whole = spark.read.parquet(f"{location}/t").where((F.col("event_hour") >= start) & (F.col("event_hour") < end))
+    assert found.count() == whole.count() > 0
+    assert "PartitionFilters: [isnotnull(hour_number" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alerts_without_a_window_count_as_alerts(spark):
+    folder = new_location(spark, "latency")
+    values = ['{"window":{"end":"2024-01-01T00:00:00.000Z"},"code":1}', '{"code":1}', '{"code":2}']
+    builders.records(spark, values).write.parquet(f"{folder}/alert_records.parquet")
+    found = {r.code: (r.n, r.median_delay_s) for r in alert_topic.alert_latency(spark, folder).collect()}
+    assert found == {1: (2, 0.0), 2: (1, None)}

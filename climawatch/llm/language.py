@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climawatch.llm import labelled, text_hashing
@@ -29,16 +30,21 @@ from climawatch.llm.batches import in_small_batches
 from climawatch.sources import tables
 
 UNKNOWN = "und"
-#: About so many documents of each language are learned from.
+#: At most so many documents of each language are learned from.
 TRAIN_ROWS = 400
 ROUNDS = 3
 SMOOTHING = 0.05
-#: Pieces of more bytes are not used.
-LONGEST_PIECE = 8
-#: Words are cut after so many bytes, which keeps their probabilities within a double's range.
-WORD_BYTES = 32
+#: Most pieces found in words have at most so many bytes; they are looked up together, longer ones one by one.
+SHORT_PIECE = 8
+#: Only for learning, words are cut after so many bytes, which keeps their probabilities within a double's range.
+LEARNED_BYTES = 32
 #: Probabilities are scaled by e to this power for each byte, for the same reason.
 BYTE_SCALE = 3.0
+#: Words are scored in groups of about so many bytes, the longest word at most so many times as long as the shortest.
+GROUP_BYTES = 200_000
+WIDTH_STEP = 1.3
+#: Running sums are scaled to 1 after so many bytes.
+RESCALED_BYTES = 16
 
 _BYTE = text_hashing.mixed(np.arange(1, 257, dtype=np.uint64))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -49,16 +55,33 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+#: Pieces that a word can hold: letters in lower case, or parts of other characters, with or without a blank in front.
+IN_WORDS = re.compile(rb" ?[a-z\x80-\xff]*")
+
+
+@dataclass(frozen=True)
+class Found:
+    """The pieces in some words of one width, by the place where they end.
+
+    ``short`` has the piece of each length, from 1, that ends after each byte of each word (bytes x lengths x words).
+    ``long`` has, for such a place, the lengths of longer pieces with the words and pieces concerned.
+    """
+
+    short: np.ndarray
+    long: dict[int, list[tuple[int, np.ndarray, np.ndarray]]]
+
+
 class Pieces:
     """Finds vocabulary pieces in many words at once. Number ``size`` stands for no piece."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             tokens = [base64.b64decode(line.split()[0]) for line in lines]
-        tokens = sorted({t for t in tokens if len(t) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)})
+        tokens = sorted({t for t in tokens if IN_WORDS.fullmatch(t)} | {bytes([b]) for b in range(256)})
         hashes = np.array([self._hash(t) for t in tokens], np.uint64)
         self.keys, self.size = np.sort(hashes), len(tokens)
         self.lengths = np.array([len(t) for t in tokens])[np.argsort(hashes)]
+        self.longest = int(self.lengths.max())
         self.marks = np.zeros(1 << 20, bool)
         self.marks[(self.keys >> np.uint64(44)).astype(np.int64)] = True
 
@@ -69,19 +92,26 @@ class Pieces:
             value = (value * int(_STEP) + int(_BYTE[byte])) % (1 << 64)
         return value
 
-    def find(self, words: np.ndarray) -> np.ndarray:
-        """The piece of each length (first axis, from 1) that begins at each byte of each word (a row, 0 at its end)."""
+    def find(self, words: np.ndarray) -> Found:
+        """The pieces in each word (a row of bytes, 0 after its end)."""
         count, width = words.shape
         values, hashes = _BYTE[words], np.zeros((count, width), np.uint64)
-        found = np.full((LONGEST_PIECE, count, width), self.size, np.int32)
-        for length in range(1, min(LONGEST_PIECE, width) + 1):
+        short = np.full((width, SHORT_PIECE, count), self.size, np.int32)
+        long: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+        for length in range(1, min(self.longest, width) + 1):
             hashes = hashes[:, :width - length + 1] * _STEP + values[:, length - 1:]
-            rows, at = np.nonzero(self.marks[(hashes >> np.uint64(44)).astype(np.int64)])
-            wanted = hashes[rows, at]
+            starts, rows = np.nonzero(self.marks[(hashes >> np.uint64(44)).astype(np.int64)].T)
+            wanted = hashes[rows, starts]
             slots = np.minimum(np.searchsorted(self.keys, wanted), self.size - 1)
             same = self.keys[slots] == wanted
-            found[length - 1, rows[same], at[same]] = slots[same]
-        return found
+            ends, rows, slots = starts[same] + length, rows[same], slots[same]
+            if length <= SHORT_PIECE:
+                short[ends - 1, length - 1, rows] = slots
+            else:
+                at = np.flatnonzero(np.diff(ends, prepend=-1))
+                for end, first, last in zip(ends[at].tolist(), at.tolist(), np.append(at, len(ends))[1:].tolist(), strict=True):
+                    long.setdefault(end, []).append((length, rows[first:last], slots[first:last]))
+        return Found(short, long)
 
     def scaled(self, probabilities: np.ndarray) -> np.ndarray:
         """Rows of probabilities for ``forward``: scaled by length, and 0 for no piece."""
@@ -95,40 +125,61 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def forward(found: np.ndarray, scaled: np.ndarray) -> np.ndarray:
-    """Summed probability of all segmentations of the first 0, 1, 2 ... bytes of each word, in each language."""
-    _, count, width = found.shape
-    sums = np.zeros((width + 1, count, scaled.shape[1]))
-    sums[0] = 1
+def forward(found: Found, scaled: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Summed probability of all segmentations of the first 0, 1, 2 ... bytes of each word, in each language.
+
+    Returns sums and the logs of what each was divided by. In long words the sums that a later piece can still
+    begin at are all divided by the latest one from time to time.
+    """
+    width, _, count = found.short.shape
+    sums = np.zeros((SHORT_PIECE + width + 1, count, scaled.shape[1]))  # places before the word's start have 0
+    logs = np.zeros((width + 1, count, scaled.shape[1]))
+    sums[SHORT_PIECE] = 1
     for end in range(1, width + 1):
-        for length in range(1, min(LONGEST_PIECE, end) + 1):
-            sums[end] += sums[end - length] * scaled[found[length - 1, :, end - length]]
-    return sums
+        at = SHORT_PIECE + end
+        logs[end] = logs[end - 1]
+        np.einsum("lwg,lwg->wg", sums[at - SHORT_PIECE:at][::-1], scaled[found.short[end - 1]], out=sums[at])
+        for length, rows, slots in found.long.get(end, ()):
+            sums[at, rows] += sums[at - length, rows] * scaled[slots]
+        if end % RESCALED_BYTES == 0 and width > LEARNED_BYTES:
+            by = np.where(sums[at] > 0, sums[at], 1)
+            first = max(0, end - longest)
+            sums[SHORT_PIECE + first:at + 1] /= by
+            logs[first:end + 1] += np.log(by)
+    return sums[SHORT_PIECE:], logs
 
 
 def _byte_rows(words: list[bytes], width: int) -> np.ndarray:
     return np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(len(words), width)
 
 
+def _whole(word: str) -> bytes:
+    return b" " + word.encode("utf-8", "surrogatepass")
+
+
 def _cut(words: Iterable[str]) -> Iterator[tuple[int, bytes]]:
     """Index and bytes of each word with a blank in front, long ones in several parts."""
     for index, word in enumerate(words):
-        whole = b" " + word.encode("utf-8", "surrogatepass")
-        for at in range(0, len(whole), WORD_BYTES):
-            yield index, whole[at:at + WORD_BYTES]
+        whole = _whole(word)
+        for at in range(0, len(whole), LEARNED_BYTES):
+            yield index, whole[at:at + LEARNED_BYTES]
 
 
 def word_scores(words: list[str], vocabulary: Pieces, scaled: np.ndarray) -> np.ndarray:
     """Log-probability of each word in each language."""
-    owners, parts = zip(*_cut(words), strict=True) if words else ((), ())
-    owners, lengths = np.array(owners, np.int64), np.array([len(p) for p in parts], np.int64)
+    whole = [_whole(w) for w in words]
+    lengths = np.array([len(w) for w in whole], np.int64)
     out = np.zeros((len(words), scaled.shape[1]))
-    for low, width in ((0, 6), (6, 10), (10, 16), (16, WORD_BYTES)):
-        for some in np.array_split(group := np.flatnonzero((lengths > low) & (lengths <= width)), 1 + len(group) // 20_000):
-            if len(some):
-                sums = forward(vocabulary.find(_byte_rows([parts[i] for i in some], width)), scaled)
-                own = np.log(sums[lengths[some], np.arange(len(some))]) - BYTE_SCALE * lengths[some, None]
-                np.add.at(out, owners[some], own)
+    order = np.argsort(lengths, kind="stable")
+    first = 0
+    while first < len(order):
+        # Words of similar length, GROUP_BYTES of them at a time
+        limit = int(np.searchsorted(lengths[order], WIDTH_STEP * lengths[order[first]] + 1, "right"))
+        last = min(limit, first + max(1, GROUP_BYTES // int(lengths[order[limit - 1]])))
+        some, first = order[first:last], last
+        sums, logs = forward(vocabulary.find(_byte_rows([whole[i] for i in some], int(lengths[some[-1]]))), scaled, vocabulary.longest)
+        each = np.arange(len(some))
+        out[some] = np.log(sums[lengths[some], each]) + logs[lengths[some], each] - BYTE_SCALE * lengths[some, None]
     return out
 
 
@@ -143,16 +194,16 @@ def learn_pieces(words: list[str], counts: np.ndarray, vocabulary: Pieces) -> np
         scaled = vocabulary.scaled(probabilities)
         expected = np.full(vocabulary.size + 1, SMOOTHING)
         for group, own in zip(groups, found, strict=True):
-            before = forward(own, scaled)[:, :, 0]
+            before = forward(own, scaled, vocabulary.longest)[0][:, :, 0]
             width, after = before.shape[0] - 1, np.zeros_like(before)
             each = np.arange(len(group))
             after[lengths[group], each] = weights[group] / before[lengths[group], each]
-            for start in range(width - 1, -1, -1):
-                for length in range(1, min(LONGEST_PIECE, width - start) + 1):
-                    piece = own[length - 1, :, start]
-                    share = scaled[piece, 0] * after[start + length]
-                    after[start] += share
-                    expected += np.bincount(piece, before[start] * share, len(expected))
+            for end in range(width, 0, -1):
+                short = [(n, slice(None), own.short[end - 1, n - 1]) for n in range(1, min(SHORT_PIECE, end) + 1)]
+                for length, rows, piece in short + own.long.get(end, []):
+                    share = scaled[piece, 0] * after[end, rows]
+                    after[end - length, rows] += share
+                    expected += np.bincount(piece, before[end - length, rows] * share, len(expected))
         probabilities = (expected[:-1] / expected[:-1].sum())[:, None]
     return probabilities[:, 0]
 
@@ -193,16 +244,14 @@ def letter_words(texts: pa.Array) -> pa.ListArray:
 
 
 def fit_languages(documents: DataFrame, vocabulary: str) -> LanguageModel:
-    """Learn from doc_id, text and lang of about TRAIN_ROWS documents of each language, chosen evenly by id.
+    """Learn from doc_id, text and lang of TRAIN_ROWS documents of each language, chosen evenly by id.
 
     Rows without lang are left out.
     """
-    named = documents.filter("lang is not null")
-    rows = dict(named.groupBy("lang").count().collect())  # one row for each language
-    if not rows:
-        return LanguageModel([], np.zeros((pieces(vocabulary).size, 0)), vocabulary)
-    shares = F.create_map(*[F.lit(x) for name, n in rows.items() for x in (name, min(1.0, TRAIN_ROWS / n))])
-    sample = named.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * shares[F.col("lang")])
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = documents.filter("lang is not null").select("doc_id", "lang").withColumn(
+        "place", F.row_number().over(by_hash)).filter(F.col("place") <= TRAIN_ROWS)
+    sample = in_small_batches(documents).join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"])
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,7 +271,7 @@ def fit_languages(documents: DataFrame, vocabulary: str) -> LanguageModel:
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, the predicted language and its score for each document."""
+    """doc_id, the predicted language and its score for each document; UNKNOWN and 0 for null texts and those without letters."""
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

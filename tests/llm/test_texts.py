@@ -1,11 +1,14 @@
 """Personal data, web pages, packing, URL lists and the learned models."""
 
+import base64
 import datetime
 import hashlib
+import math
 import os
 import random
 import re
 import time
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -246,6 +249,35 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > least
 
 
+def test_words_are_summed_over_all_segmentations():
+    vocabulary = language.pieces(language.vocabulary_path())
+    with open(language.vocabulary_path(), "rb") as lines:
+        tokens_of_file = {base64.b64decode(line.split()[0]) for line in lines}
+    rng = np.random.default_rng(4)
+    chances = rng.random((vocabulary.size, 2)) / 1000
+    words = ["a", "international", "straßenbahnhaltestelle" * 3, "информация" * 4, "x" * 70, "responsibility", "ésß", "été" * 2000]
+    found = language.word_scores(words, vocabulary, vocabulary.scaled(chances))
+    longest = 0
+    for word, scores in zip(words, found, strict=True):
+        whole = b" " + word.encode()
+        if len(whole) > 300:  # too long for exact sums
+            assert np.isfinite(scores).all()
+            continue
+        totals = [[Fraction(1)] * 2]
+        for end in range(1, len(whole) + 1):
+            sums = [Fraction(0)] * 2
+            for start in range(end):
+                piece = whole[start:end]
+                if piece in tokens_of_file or len(piece) == 1:
+                    longest = max(longest, len(piece))
+                    slot = int(np.searchsorted(vocabulary.keys, np.uint64(vocabulary._hash(piece))))
+                    sums = [s + totals[start][i] * Fraction(float(chances[slot, i])) for i, s in enumerate(sums)]
+            totals.append(sums)
+        plain = [math.log(t.numerator) - math.log(t.denominator) for t in totals[-1]]
+        assert np.allclose(scores, plain, rtol=1e-9), word
+    assert longest > 8
+
+
 def test_held_out_languages(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     found = language.document_language(spark, folder).where("held_out").join(

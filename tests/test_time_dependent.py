@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from climawatch.functions import lenient, payload
-from climawatch.operators import corrections, rule_history, sequences, series
+from climawatch.operators import backtest, corrections, rule_history, sequences, series
 from climawatch.plans import alerting, lateness, repair, sequences as sequence_plans
 from climawatch.streaming import jobs
 from climawatch.workspace import new_location
@@ -104,6 +104,16 @@ def test_rule_versions_follow_the_rule_table(spark):
     assert sorted((r.end, r.id) for r in rule_history.match_rule_history(windows, history).collect()) == [(0, 3), (990, 3)]
 
 
+def test_backtest_counts_gained_and_lost_alerts(spark):
+    windows = [(0, 1, 45.0), (0, None, 45.0), (30, 1, 39.0), (60, 1, 20.0)]  # made-up averages
+    averages = spark.createDataFrame([(w, s, t, None) for w, s, t in windows], "window_start int, sensor_id int, t_avg double, h_avg double")
+    present = builders.rules(spark)
+    proposed = present.withColumn("temperature_min", F.when(F.col("id") == 4, 38).otherwise(F.col("temperature_min"))).withColumn(
+        "temperature_max", F.when(F.col("id") == 3, 10).otherwise(F.col("temperature_max")))
+    found = {r.code: tuple(r)[1:] for r in backtest.compare_rule_tables(averages, present, proposed).collect()}
+    assert found == {101: (0,) * 5, 102: (0,) * 5, 103: (1, 0, 0, 1, 1), 104: (2, 3, 1, 0, 1)}
+
+
 # Corrections
 
 def test_differences_treat_nulls_as_equal(spark):

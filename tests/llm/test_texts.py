@@ -213,6 +213,30 @@ def test_lists_count_as_they_stood(spark):
     }
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
+def test_lists_go_by_the_day_in_utc(spark, zone):
+    kept = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        changes = spark.createDataFrame([("spam", "x.example", "add", datetime.date(2025, 1, 5))],
+                                        "list string, domain string, action string, changed_on date")
+        seconds = [1736035199, 1736035200]  # the last second of 4 January and the next one, UTC
+        captures = spark.createDataFrame([(s, "http://x.example/", "old") for s in seconds], "s long, url string, blocked string")
+        found = url_lists.listed_captures(captures.withColumn("fetched_at", F.timestamp_seconds("s")), changes)
+        assert found.columns == ["s", "url", "fetched_at", "blocked", "matched_domain", "lists"]
+        assert sorted((r.s, r.blocked) for r in found.collect()) == [(seconds[0], False), (seconds[1], True)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", kept)
+
+
+def test_labels_of_one_kind_remove_no_document(spark):
+    rows = [document(i, f"a clean text with number {i}") for i in range(20)]  # made up, as are the labels
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for toxic in (0, 1):
+        labels = spark.createDataFrame([(i, 1, toxic) for i in range(20)], "doc_id long, quality int, toxic int")
+        assert toxicity.without_toxic(documents, labels).count() == 20
+
+
 def test_lexicon_matches_one_edit():
     matcher = toxicity.Matcher(["idiot$", "scum$", "lowei"])
     text = "idiot idot idiiot ldiot idioot idiots xidiot scum scim loweiab lowexab low idxxt"

@@ -7,7 +7,7 @@ log. A run with the location of an earlier one goes on with the first hour that
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,7 @@ FROM marks m
 """
 
 
-def _hour_start(hour: int):
+def hour_start(hour: int):
     return F.timestamp_seconds(F.lit(hour * HOUR))
 
 
@@ -80,11 +80,25 @@ def rules_of_batch(spark: SparkSession, table: str, batch_id: int, current: Call
         return spark.read.parquet(path)
 
 
-def _feed_hour(spark: SparkSession, records: DataFrame, base: str, hour: int) -> None:
-    """Write an hour's records where the stream finds them. Once they are complete, they are never written again."""
-    inside = (F.col("timestamp") >= _hour_start(hour)) & (F.col("timestamp") < _hour_start(hour + 1))
-    records.where(inside).select(*settings.RECORD_COLUMNS).write.mode("overwrite").parquet(f"{base}/records/hour-{hour}")
-    tables.write_batch(spark.range(1), f"{base}/fed", hour)
+def feed_hours(spark: SparkSession, records: DataFrame, base: str) -> Iterator[int]:
+    """Write one hour's records after the other where ``fed_records`` finds them, and give the hour's number since 1970.
+
+    The caller drains its stream and writes the hour into the table ``log`` before it asks for the next one. Hours
+    in the log are left out; one that was fed but not logged is given again without writing it anew.
+    """
+    hours = records.select(F.floor(F.unix_seconds("timestamp") / HOUR).alias("hour")).distinct().collect()
+    fed, logged = _batches(spark, f"{base}/fed"), _batches(spark, f"{base}/log")
+    for hour in sorted({r.hour for r in hours} - logged):
+        if hour not in fed:
+            inside = (F.col("timestamp") >= hour_start(hour)) & (F.col("timestamp") < hour_start(hour + 1))
+            records.where(inside).select(*settings.RECORD_COLUMNS).write.mode("overwrite").parquet(f"{base}/records/hour-{hour}")
+            tables.write_batch(spark.range(1), f"{base}/fed", hour)
+        yield hour
+
+
+def fed_records(spark: SparkSession, base: str) -> DataFrame:
+    """The stream of the records that ``feed_hours`` writes."""
+    return streams.file_records(spark, f"{base}/records/*")
 
 
 def _log_hour(spark: SparkSession, query: StreamingQuery, base: str, hour: int) -> None:
@@ -108,7 +122,7 @@ def _log_hour(spark: SparkSession, query: StreamingQuery, base: str, hour: int)
     # A stream without any event time yet reports the epoch as its watermark.
     mark = F.to_timestamp(F.lit(watermark))
     row = spark.range(1).select(
-        _hour_start(hour).alias("batch_hour"), F.when(F.unix_seconds(mark) != 0, mark).alias("watermark"),
+        hour_start(hour).alias("batch_hour"), F.when(F.unix_seconds(mark) != 0, mark).alias("watermark"),
         *[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()])
     tables.write_batch(row, f"{base}/log", hour)
 
@@ -120,20 +134,15 @@ def run_by_hour(spark: SparkSession, records: DataFrame, rules_at: Callable[[int
     from the next one. A repeated micro-batch uses the rules recorded for it.
     """
     runner.use_rocksdb_state(spark)
-    hours = records.select(F.floor(F.unix_seconds("timestamp") / HOUR).alias("hour")).distinct().collect()
-    fed, logged = _batches(spark, f"{base}/fed"), _batches(spark, f"{base}/log")
-    for hour in sorted({r.hour for r in hours} - logged):
-        if hour not in fed:
-            _feed_hour(spark, records, base, hour)
-
+    for hour in feed_hours(spark, records, base):
         def match_closed(closed: DataFrame, batch_id: int, hour: int = hour) -> None:
             closed = closed.persist()
             rules = rules_of_batch(spark, f"{base}/rules", batch_id, lambda: rules_at(hour * HOUR))
-            alerts = match_rules(closed, rules).withColumn("batch_hour", _hour_start(hour))
+            alerts = match_rules(closed, rules).withColumn("batch_hour", hour_start(hour))
             tables.write_batch(alerts, f"{base}/alerts", batch_id)
             closed.unpersist()
 
-        averages = pipelines.window_averages(streams.file_records(spark, f"{base}/records/*"))
+        averages = pipelines.window_averages(fed_records(spark, base))
         with runner.state_partitions(spark):
             query = runner.start_batches(averages, match_closed, f"{base}/checkpoint")
         runner.drain(query)

@@ -28,6 +28,10 @@ from climawatch.workspace import new_location
 
 READINGS = "reading_records"
 
+# The alerts table: all alerts of a window and sensor are replaced together.
+ALERT_GROUP = ["window_start", "sensor_id"]
+ALERT_TABLE_COLUMNS = ["window_start", "sensor_id", "code", "window_end", "t_avg", "h_avg", "message", "n_rules"]
+
 # DuckDB SQL for ``clean_readings_stream``.
 CLEAN_READINGS_STREAM_SQL = f"""
 SELECT decode(key) AS key, topic, "partition", "offset", timestampType, event_time, temperature, humidity, sensor_id
@@ -220,19 +224,20 @@ def alert_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{base}/table"
     rules = landed.alert_rules(spark, tables_dir)
     stream = pipelines.window_averages(_readings_stream(spark, tables_dir))
-    windows_key = ["window_start", "sensor_id"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        alerts = collapse_alert_keys(match_rules(batch, rules))
-        tables.replace_groups(spark, alerts, batch.select(*windows_key), table, windows_key, batch_id)
-        batch.unpersist()
 
     with runner.state_partitions(spark):
-        query = runner.start_batches(stream, merge, f"{base}/checkpoint", mode="update")
+        query = runner.start_batches(
+            stream, lambda batch, batch_id: merge_alerts(spark, batch, rules, table, batch_id), f"{base}/checkpoint", mode="update")
     runner.drain(query)
-    columns = ["window_start", "sensor_id", "code", "window_end", "t_avg", "h_avg", "message", "n_rules"]
-    return tables.latest_version(spark, table, windows_key).select(*columns)
+    return tables.latest_version(spark, table, ALERT_GROUP).select(*ALERT_TABLE_COLUMNS)
+
+
+def merge_alerts(spark: SparkSession, averages: DataFrame, rules: DataFrame, table: str, batch_id: int) -> None:
+    """Replace the alerts of the windows in ``averages`` in a merged alerts table."""
+    averages = averages.persist()
+    alerts = collapse_alert_keys(match_rules(averages, rules))
+    tables.replace_groups(spark, alerts, averages.select(*ALERT_GROUP), table, ALERT_GROUP, batch_id)
+    averages.unpersist()
 
 
 def land_reading_records(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:

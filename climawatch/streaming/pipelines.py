@@ -29,8 +29,8 @@ def clean_readings(records: DataFrame) -> DataFrame:
     return decoded.select(*CLEAN_COLUMNS)
 
 
-def window_averages(records: DataFrame, watermark: str = settings.WATERMARK_DELAY) -> DataFrame:
-    """Per-sensor sliding-window averages with an event-time watermark (stateful)."""
+def window_averages(records: DataFrame, watermark: str | None = settings.WATERMARK_DELAY) -> DataFrame:
+    """Per-sensor sliding-window averages with an event-time watermark, or with none (stateful)."""
     readings = decode.decode_readings(records, keep=[])
     return windows.window_averages(readings, watermark=watermark)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climawatch.functions import payload
-from climawatch.operators import alert_records, stats
+from climawatch.operators import alert_records, alert_audit, stats
 from climawatch.operators.joins import bounded_broadcast
+from climawatch.plans import alerting
 from climawatch.sources import tables
 from climawatch.workspace import materialize
 
@@ -57,6 +58,30 @@ SELECT date_trunc('hour', window_start) AS hour, code, count(DISTINCT value) AS
 FROM ({DECODED_ALERTS_SQL}) GROUP BY ALL
 """
 
+# DuckDB SQL for ``audit_published_alerts``.
+AUDITED_ALERTS_SQL = f"""
+WITH kept AS (
+  SELECT * FROM ({DECODED_ALERTS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1),
+fired AS (
+  SELECT DISTINCT window_start, coalesce(CAST(sensor_id AS VARCHAR), 'unknown') AS sensor, sensor_id, code, t_avg, h_avg
+  FROM ({alerting.SENSOR_ALERTS_SQL})),
+averages AS (SELECT DISTINCT window_start, sensor_id FROM ({alerting.WINDOW_AVERAGES_SQL})),
+counts AS (
+  SELECT k.value, count(DISTINCT f.sensor) AS n_sensors,
+         count(DISTINCT CASE WHEN f.t_avg IS NOT DISTINCT FROM k.t_avg AND f.h_avg IS NOT DISTINCT FROM k.h_avg THEN f.sensor END) AS n_exact
+  FROM kept k JOIN fired f ON f.window_start = k.window_start AND f.code = k.code AND (k.sensor_id IS NULL OR f.sensor_id = k.sensor_id)
+  GROUP BY k.value),
+read AS (
+  SELECT DISTINCT k.value FROM kept k
+  JOIN averages a ON a.window_start = k.window_start AND (k.sensor_id IS NULL OR a.sensor_id = k.sensor_id))
+SELECT key, window_start, sensor_id, code, coalesce(n_sensors, 0) AS n_sensors, coalesce(n_exact, 0) AS n_exact,
+       CASE WHEN code IS NULL OR code NOT IN (SELECT code FROM alert_rules WHERE code IS NOT NULL) THEN 'no_rule'
+            WHEN value NOT IN (SELECT value FROM read) THEN 'no_readings'
+            WHEN n_sensors > 0 THEN 'upheld' ELSE 'unfounded' END AS verdict
+FROM kept LEFT JOIN counts USING (value)
+"""
+
 
 def alert_readback_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert records decoded into typed alert columns, replays included."""
@@ -109,3 +134,10 @@ def alert_code_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(
         "hour", "code", "n_alerts", "n_records", F.coalesce("known", F.lit(False)).alias("known")
     )
+
+
+def audit_published_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which published alerts the recorded readings and the present rules uphold, replays counted once."""
+    firsts = alert_records.first_publications(tables.alert_records(spark, tables_dir)).drop("n_records")
+    return alert_audit.audit_alerts(
+        alert_records.decode_alerts(firsts), alerting.window_averages(spark, tables_dir), tables.alert_rules(spark, tables_dir))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climawatch.operators import corrections, decode, dedupe, replay, rules as rule_ops, windows
-from climawatch.plans.alerting import ALERT_COLUMNS, CLOSED_WINDOW_ALERTS_SQL
+from climawatch.operators import clocks, corrections, decode, dedupe, replay, rules as rule_ops, windows
+from climawatch.plans.alerting import ALERT_COLUMNS, AVERAGE_COLUMNS, CLOSED_WINDOW_ALERTS_SQL, WINDOW_AVERAGES_SQL
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import tables
 from climawatch.streaming import tables as merged
@@ -79,6 +79,21 @@ FROM live l FULL JOIN complete c
 WHERE l.code IS NULL OR c.code IS NULL OR l.t IS DISTINCT FROM c.t OR l.h IS DISTINCT FROM c.h
 """
 
+# DuckDB SQL for ``alerts_with_corrected_clocks``.
+CORRECTED_CLOCK_ALERTS_SQL = f"""
+WITH clocks AS (
+  SELECT sensor_id, CAST(trunc(quantile_disc(epoch_us("timestamp") - epoch_us(event_time), 0.5) / 1000000) AS BIGINT) AS error
+  FROM ({DECODED_READINGS_SQL}) WHERE event_time IS NOT NULL AND sensor_id IS NOT NULL
+  GROUP BY sensor_id HAVING abs(error) > 10),
+shifted AS (
+  SELECT d.* REPLACE (d.event_time + to_seconds(coalesce(error, 0)) AS event_time)
+  FROM ({DECODED_READINGS_SQL}) d LEFT JOIN clocks c ON d.sensor_id = c.sensor_id)
+SELECT a.window_start, a.window_end, a.sensor_id, coalesce(c.error, 0) AS clock_shift_s, t_avg, h_avg, id, code, message
+FROM ({WINDOW_AVERAGES_SQL.replace(f"({DECODED_READINGS_SQL})", "shifted")}) a
+LEFT JOIN clocks c ON a.sensor_id = c.sensor_id
+JOIN alert_rules ON (temperature_min < t_avg AND t_avg < temperature_max) OR (humidity_min < h_avg AND h_avg < humidity_max)
+"""
+
 
 def late_readings(spark: SparkSession, tables_dir: str, block_millis: int | None = None) -> DataFrame:
     """Window contributions that a record-by-record stream would drop as late.
@@ -171,3 +186,19 @@ def alert_corrections(spark: SparkSession, tables_dir: str, location: str | None
     complete = rule_ops.match_rules(_closed_averages(judged, batches), rules).select(*ALERT_KEY, *AVERAGES).distinct()
     found = correct_alert_table(spark, table, complete)
     return found.select(*ALERT_KEY, "status", *[F.col(f"before.{c}").alias(f"live_{c}") for c in AVERAGES], "after.*")
+
+
+def alerts_with_corrected_clocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts with wrong sensor clocks set right, over all windows.
+
+    A live stream drops the readings of a slow clock as late, and files those of a fast one in the wrong windows.
+    Here they count in the windows in which they were measured.
+    """
+    readings = decode.decode_readings(tables.reading_records(spark, tables_dir), keep=["timestamp"])
+    by_second = materialize(clocks.readings_by_second(readings))
+    corrected = clocks.with_corrected_times(by_second, clocks.clock_shifts(by_second))
+    averages = windows.assign_windows(corrected).groupBy("window_start", "window_end", "sensor_id", "clock_shift_s").agg(
+        (F.sum("temperature_sum") / F.sum("temperature_n")).alias("t_avg"),
+        (F.sum("humidity_sum") / F.sum("humidity_n")).alias("h_avg"))
+    alerts = rule_ops.match_rules(averages, tables.alert_rules(spark, tables_dir))
+    return alerts.select(*AVERAGE_COLUMNS[:3], "clock_shift_s", *AVERAGE_COLUMNS[3:], "id", "code", "message")

@@ -23,7 +23,7 @@ from climawatch.plans.monitoring import HOURLY_SUMMARY_SQL, hourly_rollup
 from climawatch.plans import sequences as seq_plans
 from climawatch.plans.decoding import DECODED_READINGS_SQL
 from climawatch.sources import streams, tables as landed
-from climawatch.streaming import alert_changes, landing, pipelines, runner, tables
+from climawatch.streaming import alert_changes, landing, pipelines, runner, silences, tables
 from climawatch.workspace import new_location
 
 READINGS = "reading_records"
@@ -90,6 +90,19 @@ UNION ALL
 SELECT * FROM d WHERE key IS NOT NULL QUALIFY row_number() OVER (PARTITION BY key ORDER BY "partition", "offset") = 1
 """
 
+# DuckDB SQL for ``silent_sensor_alerts``.
+SILENT_SENSORS_SQL = f"""
+WITH arrivals AS (SELECT * FROM ({DECODED_READINGS_SQL})),
+pauses AS (
+  SELECT sensor_id, t AS silent_since, lead(t) OVER (PARTITION BY sensor_id ORDER BY t) AS back_at
+  FROM (SELECT DISTINCT sensor_id, "timestamp" AS t FROM arrivals WHERE sensor_id IS NOT NULL))
+SELECT p.sensor_id, silent_since, back_at, count(DISTINCT (a.topic, a."partition", a."offset")) FILTER (a."offset" IS NOT NULL) AS n_backfilled
+FROM pauses p LEFT JOIN arrivals a
+  ON a.sensor_id = p.sensor_id AND a."timestamp" >= back_at AND event_time > silent_since AND event_time < back_at - INTERVAL 10 SECOND
+WHERE coalesce(back_at, (SELECT max("timestamp") FROM arrivals)) - silent_since > INTERVAL 120 SECOND
+GROUP BY ALL
+"""
+
 
 def _readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.table_records(spark, tables_dir, READINGS)
@@ -172,6 +185,16 @@ def alert_state_changes(spark: SparkSession, tables_dir: str, location: str | No
     return alert_changes.decode_changes(_drain_to_files(spark, "alert_state_changes", records, location=location))
 
 
+def silent_sensor_alerts(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """When sensors fell silent and came back, published as records, with the readings delivered after each silence."""
+    base = location or new_location(spark, "silent_sensor_alerts")
+    runner.drain(runner.start_batches(
+        _readings_stream(spark, tables_dir), lambda batch, batch_id: silences.notice_batch(spark, batch, base, batch_id),
+        f"{base}/checkpoint"))
+    records = spark.read.schema("key string, value string").parquet(f"{base}/out")
+    return silences.silences(records, spark.read.schema(silences.DELAYED_DDL).parquet(f"{base}/delayed"))
+
+
 def alert_readback(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Consumer of the alerts topic: every record once, key and value left as bytes."""
     stream = streams.table_records(spark, tables_dir, "alert_records")

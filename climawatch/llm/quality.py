@@ -24,6 +24,8 @@ from climawatch.sources import tables
 
 #: n-grams are counted in so many hash buckets.
 BUCKET_BITS = 16
+#: One bit for each bucket.
+PACKED_BYTES = (1 << BUCKET_BITS) // 8
 LONGEST = 5
 #: At most so many labelled documents are learned from.
 TRAIN_ROWS = 8000
@@ -74,6 +76,22 @@ def indicators(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
+def packed(found: np.ndarray) -> bytes:
+    """Buckets as 16-bit numbers or, where that is shorter, one bit for each bucket: never over 8 KB, however long the text."""
+    if len(found) < PACKED_BYTES // 2:
+        return found.astype(np.uint16).tobytes()
+    bits = np.zeros(1 << BUCKET_BITS, bool)
+    bits[found] = True
+    return np.packbits(bits).tobytes()
+
+
+def unpacked(found: bytes) -> np.ndarray:
+    """The buckets that ``packed`` was given."""
+    if len(found) < PACKED_BYTES:
+        return np.frombuffer(found, np.uint16)
+    return np.flatnonzero(np.unpackbits(np.frombuffer(found, np.uint8)))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weight of each n-gram bucket, and the line that turns sums of weights into log-odds."""
@@ -88,25 +106,24 @@ class QualityModel:
         return labelled.sigmoid(self.slope * (sums + self.bias) + self.offset)
 
 
-def log_count_ratios(found: list[np.ndarray], labels: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
+def log_count_ratios(found: list[bytes], labels: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
     """Log of how much likelier each bucket occurs in good texts than in bad ones."""
-    shares = []
-    for label in (1, 0):
-        chosen = [f for f, own in zip(found, labels, strict=True) if own == label]
-        counts = np.bincount(np.concatenate([np.zeros(0, np.int32), *chosen]), minlength=1 << BUCKET_BITS) + smoothing
-        shares.append(counts / counts.sum())
-    return np.log(shares[0] / shares[1])
+    counts = np.full((2, 1 << BUCKET_BITS), smoothing)
+    for text, label in zip(found, labels, strict=True):
+        counts[label, unpacked(text)] += 1
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    return np.log(shares[1] / shares[0])
 
 
-def fit_hinge(rows: list[np.ndarray], scale: np.ndarray, signs: np.ndarray, cost: float = 1.0,
+def fit_hinge(rows: list[bytes], scale: np.ndarray, signs: np.ndarray, cost: float = 1.0,
               epochs: int = 20) -> tuple[np.ndarray, float]:
-    """Fit a linear hinge-loss model to scaled indicators by dual coordinate descent."""
+    """Fit a linear hinge-loss model to scaled (packed) indicators by dual coordinate descent."""
     weights, bias, duals = np.zeros(len(scale)), 0.0, np.zeros(len(rows))
-    norms = np.array([(scale[r] ** 2).sum() + 1 for r in rows])
+    norms = np.array([(scale[unpacked(r)] ** 2).sum() + 1 for r in rows])
     order = np.random.default_rng(7)
     for _ in range(epochs):
         for i in order.permutation(len(rows)):
-            r, sign = rows[i], signs[i]
+            r, sign = unpacked(rows[i]), signs[i]
             slope = sign * (weights[r] @ scale[r] + bias) - 1
             dual = min(max(duals[i] - slope / norms[i], 0.0), cost)
             if change := (dual - duals[i]) * sign:
@@ -126,20 +143,20 @@ def fit_quality(examples: DataFrame) -> QualityModel:
         for batch in batches:
             yield pa.record_batch({
                 "label": batch["label"],
-                "found": pa.array([f.tobytes() for f in indicators(batch["text"])], pa.binary()),
+                "found": pa.array([packed(f) for f in indicators(batch["text"])], pa.binary()),
             })
 
     rows = examples.select("text", "label").mapInArrow(described, "label int, found binary").toArrow()
     labels = np.array(rows["label"].to_pylist(), dtype=np.int64)
-    found = [np.frombuffer(f, np.int32) for f in rows["found"].to_pylist()]
+    found = rows["found"].to_pylist()  # at most PACKED_BYTES each
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(1 << BUCKET_BITS), 0.0, 1.0, float(np.log(share / (1 - share))))
     scale = log_count_ratios(found, labels)
-    scale /= np.sqrt(np.mean([(scale[f] ** 2).sum() for f in found]) + 1e-12)
+    scale /= np.sqrt(np.mean([(scale[unpacked(f)] ** 2).sum() for f in found]) + 1e-12)
     weights, bias = fit_hinge(found, scale, np.where(labels == 1, 1.0, -1.0))
     weights *= scale
-    margins = np.array([weights[f].sum() + bias for f in found])
+    margins = np.array([weights[unpacked(f)].sum() + bias for f in found])
     slope, offset = labelled.fit_logistic(margins[:, None], labels)
     return QualityModel(weights, bias, float(slope), float(offset))
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from climawatch.llm.html_text import page_host
 
+#: The hosts below one domain are dealt to so many parts of the join: nearly all hosts lie below a few top domains.
+PARTS = 16
+
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """list, domain, valid_from and valid_to (exclusive; null: still valid) from dated changes.
@@ -48,12 +51,13 @@ def listed_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     empty). A capture without a host or time is not blocked. Repeated captures stay.
     """
     own = F.struct(*[F.col(f"`{c}`") for c in captures.columns if c not in ("blocked", "matched_domain", "lists")]).alias("capture")
-    placed = captures.select(own, page_host(F.col("url")).alias("host"), 
+    placed = captures.select(own, page_host(F.col("url")).alias("host"),
                              F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int")).alias("day"))
     days = placed.filter("host <> '' and day is not null").select("host", "day").distinct()
-    wanted = days.select("host", "day", F.explode(parent_domains(F.col("host"))).alias("domain"))
-    entries = validity_intervals(changes)
-    active = wanted.join(entries, "domain").filter(
+    wanted = days.select("host", "day", F.pmod(F.xxhash64("host"), F.lit(PARTS)).alias("part"),
+                         F.explode(parent_domains(F.col("host"))).alias("domain"))
+    entries = validity_intervals(changes).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<long>")))
+    active = wanted.join(entries, ["domain", "part"]).filter(
         (F.col("valid_from") <= F.col("day")) & (F.col("valid_to").isNull() | (F.col("day") < F.col("valid_to"))))
     found = active.groupBy("host", "day").agg(
         F.max_by("domain", F.length("domain")).alias("matched_domain"),

@@ -213,6 +213,26 @@ def test_lists_count_as_they_stood(spark):
     }
 
 
+def test_lists_equal_a_replay_day_by_day(spark):
+    rng = random.Random(3)
+    domains = ["example", "a.example", "b.a.example", "c.example", "d.test"]
+    first = datetime.date(2025, 1, 1)
+    changes = [(rng.choice(["ads", "spam"]), rng.choice(domains), rng.choice(["add", "remove"]),
+                first + datetime.timedelta(rng.randrange(30))) for _ in range(60)]
+    captures = [(i, f"http://{rng.choice(['www.', ''])}{rng.choice(domains)}/{i}",
+                 datetime.datetime(2025, 1, 1) + datetime.timedelta(hours=rng.randrange(24 * 32))) for i in range(300)]
+    found = {r.n: (r.matched_domain, r.lists) for r in url_lists.listed_captures(
+        spark.createDataFrame(captures, "n long, url string, fetched_at timestamp"),
+        spark.createDataFrame(changes, "list string, domain string, action string, changed_on date")).collect()}
+    for n, url, fetched_at in captures:
+        active, host = set(), url.split("/")[2]
+        for name, domain, action, day in sorted(changes, key=lambda c: (c[3], c[2])):  # of one day, removals come last
+            if day <= fetched_at.date():
+                (active.add if action == "add" else active.discard)((name, domain))
+        hits = [(name, domain) for name, domain in active if f".{host}".endswith(f".{domain}")]
+        assert found[n] == (max((d for _, d in hits), key=len, default=None), sorted({name for name, _ in hits}))
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
 def test_lists_go_by_the_day_in_utc(spark, zone):
     kept = spark.conf.get("spark.sql.session.timeZone")
@@ -265,6 +285,33 @@ def test_labels_weigh_misspelled_first_letters():
         assert (scores >= toxicity.TOXIC).tolist() == [is_toxic, True, True]
 
 
+@pytest.mark.parametrize("size", [0, 1, 4095, 4096, 1 << quality.BUCKET_BITS])
+def test_packed_indicators_are_short_and_whole(size):
+    buckets = np.sort(np.random.default_rng(size).permutation(1 << quality.BUCKET_BITS)[:size])
+    text = quality.packed(buckets)
+    assert len(text) <= 8192 and quality.unpacked(text).tolist() == buckets.tolist()
+
+
+def test_hinge_loss_is_as_low_as_by_gradient_steps():
+    rng = np.random.default_rng(5)
+    has = rng.random((40, 6)) < 0.5
+    signs = np.where(has[:, 0] ^ (rng.random(40) < 0.2), 1.0, -1.0)
+    scale = np.zeros(1 << quality.BUCKET_BITS)
+    scale[:6] = rng.normal(size=6)
+    inputs = np.column_stack([has * scale[:6], np.ones(40)])
+
+    def loss(w):
+        return w @ w / 2 + np.maximum(0, 1 - signs * (inputs @ w)).sum()
+
+    weights, bias = quality.fit_hinge([quality.packed(np.flatnonzero(row)) for row in has], scale, signs, epochs=500)
+    plain, best = np.zeros(7), np.inf
+    for step in range(1, 20001):
+        missed = signs * (inputs @ plain) < 1
+        plain = plain - (plain - (signs * missed) @ inputs) / (step + 50)
+        best = min(best, loss(plain))
+    assert loss(np.append(weights[:6], bias)) <= best * 1.001
+
+
 @pytest.mark.parametrize("job, label, least", [
     (quality.document_quality, "quality", 0.97), (toxicity.document_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, data_root, job, label, least):

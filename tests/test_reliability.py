@@ -7,7 +7,7 @@ from climawatch.functions import payload
 from climawatch.operators import rules as rule_ops
 from climawatch.operators import sequences
 from climawatch.plans import alert_topic, decoding
-from climawatch.streaming import jobs, landing, tables
+from climawatch.streaming import jobs, landing, runner, tables
 from climawatch.workspace import new_location
 from tests import builders
 
@@ -73,6 +73,17 @@ def test_messages_seen_in_earlier_runs_are_not_new(spark, several_files):
         assert found.count() == jobs.stream_dedupe_readings(spark, several_files).count() > 0
 
 
+def test_larger_backlogs_get_more_state_partitions(spark, tiny, monkeypatch):
+    location, rows = new_location(spark, "backlog"), spark.read.parquet(f"{tiny}/reading_records.parquet").count()
+    expected = jobs.stream_dedupe_readings(spark, tiny)
+    monkeypatch.setattr(runner, "ROWS_PER_PARTITION", rows // 10)
+    found = jobs.stream_dedupe_readings(spark, tiny, location=location)
+    state = spark.read.format("state-metadata").load(f"{location}/checkpoint").first()
+    assert state.numPartitions == -(-rows // (rows // 10)) > spark.sparkContext.defaultParallelism
+    assert found.count() == expected.count() > 0
+    assert found.exceptAll(expected).count() == 0
+
+
 def test_table_can_become_empty(spark):
     table = new_location(spark, "emptied")
     rows = spark.createDataFrame([(1, "a")], "k int, v string")
